@@ -91,7 +91,7 @@ def describe(hist: DataFrame, keys: Sequence[str], *, plain: bool = True,
     """Per-group statistics of a histogram.
 
     Always: n, min, max.  ``plain``: mean, median (mean of the two middle
-    values), sd (sample, NULL for one value).  ``quartiles``: q1, q2, q3 by
+    values), sd and variance (sample, NULL for one value).  ``quartiles``: q1, q2, q3 by
     the p*(n+1) rank rule with linear interpolation (NULL below three values)
     and niqr = 0.7413*(q3 - q1).  ``robust``: one-step Algorithm A
     robust_mean and robust_sd.  ``lower_median``: the value at rank ceil(n/2).
@@ -122,6 +122,7 @@ def describe(hist: DataFrame, keys: Sequence[str], *, plain: bool = True,
             F.col("mean"),
             F.col("median"),
             F.when(F.col("n") > 1, F.sqrt(F.col("_m2") / (F.col("n") - 1))).alias("sd"),
+            F.when(F.col("n") > 1, F.col("_m2") / (F.col("n") - 1)).alias("variance"),
         ]
 
     if lower_median:
