@@ -62,6 +62,9 @@ def robust_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.robust_summary(valid(spark, tables_dir, [*CELL, "report_data"]))
 
 
+STATISTICS_COLUMNS = [*st.STATISTICS_TABLE_KEY, *SUMMARY_COLUMNS]
+
+
 def statistics_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full statistics table: peer breakdowns at each trim level plus the robust rows."""
     return st.statistics_table(valid(spark, tables_dir))
