@@ -36,7 +36,14 @@ def decode_envelopes(changes: DataFrame, value: str = "value") -> DataFrame:
         & F.col("_e._corrupt").isNull()
         & F.ltrim(F.col(value)).startswith("{")
     )
-    e = changes.withColumn("_e", parsed).withColumn("readable", F.coalesce(readable, F.lit(False)))
+    # Each one-element explode pins its value: the text is parsed and the
+    # image built once per row, however many fields and filters read them
+    # (filters are not pushed below a generator, and a filter does not share
+    # repeated subexpressions).
+    e = changes.select("*", F.explode(F.array(parsed)).alias("_e")).withColumn(
+        "readable", F.coalesce(readable, F.lit(False))
+    )
+    e = e.select("*", F.explode(F.array(F.when(F.col("readable"), lower_keys(F.col("_e.after"))))).alias("image"))
 
     def field(name: str) -> Column:
         return F.when(F.col("readable"), F.col(f"_e.{name}"))
@@ -50,12 +57,25 @@ def decode_envelopes(changes: DataFrame, value: str = "value") -> DataFrame:
         field("current_ts").alias("current_ts"),
         field("pos").alias("pos"),
         field("after").alias("raw_image"),
-        F.when(
-            F.col("readable"), F.transform_keys(F.col("_e.after"), lambda k, v: F.lower(k))
-        ).alias("image"),
+        "image",
     )
 
 
+# Separator for joining field names; it cannot occur in a JSON field name
+# that the producers write.
+_KEY_SEP = "\u0001"
+
+
+def lower_keys(m: Column) -> Column:
+    """The map with lower-cased keys.
+
+    Built from array functions rather than a lambda, so that Spark can
+    compute it once per row and share it between every field read from it.
+    """
+    keys = F.split(F.lower(F.array_join(F.map_keys(m), _KEY_SEP)), _KEY_SEP)
+    return F.when(F.size(m) > 0, F.map_from_arrays(keys, F.map_values(m))).otherwise(m)
+
+
 def image_field(name: str, image: str = "image") -> Column:
     """Text of one image field by lower-case name (NULL when absent or null)."""
     return F.element_at(F.col(image), F.lit(name.lower()))
