@@ -16,6 +16,7 @@ from ringtrial.plans import offline as po
 from ringtrial.plans import reference_sql, reference_sql_names
 from ringtrial.plans import reports as pr
 from ringtrial.plans import statistics as ps
+from ringtrial.plans import streams as pst
 
 QUERIES = {
     "current_reports": ps.current_reports_table,
@@ -55,6 +56,14 @@ QUERIES = {
     "message_fields": pm.message_fields,
     "latest_messages": pm.latest_messages,
     "decode_eval_requests": pe.decode_eval_requests,
+    "lab_scores": pe.lab_scores,
+    "pass_rates": pe.pass_rates,
+    "evaluation_refresh": pst.evaluation_refresh,
+    "evaluation_progress": pe.evaluation_progress,
+    "group_statistics": pe.group_statistics,
+    "fixed_step_sweep": pe.fixed_step_sweep,
+    "statistics_table": ps.statistics_table,
+    "sql_cell_aggregates": pr.sql_cell_aggregates,
     "offline_enriched_results": po.offline_enriched_results,
     "offline_report": po.offline_report,
     "results_with_groups": pe.results_with_groups,
