@@ -56,3 +56,23 @@ def round_double(c: str | Column, places: int, via_places: int = 8) -> Column:
 def cv(sd: str | Column, mean: str | Column) -> Column:
     """SD / mean as a ratio; 0 when the mean is 0 or the SD is undefined."""
     return safe_ratio(sd, mean)
+
+
+# Values this close to an SD limit, relative to the SD, count as on it.  The
+# group mean and SD carry floating-point rounding, so a value that lies
+# exactly on mean +/- k*SD in exact arithmetic (such as 0.8 and 1.0 around
+# 0.9 +/- 2*0.05) would otherwise fall on either side depending on the order
+# of summation.
+SD_LIMIT_SLACK = 1e-9
+
+
+def within_sd(x: str | Column, mean: str | Column, sd: str | Column, k) -> Column:
+    """mean - k*sd <= x <= mean + k*sd, inclusive; an SD of 0 or undefined keeps every value."""
+    x, mean, sd = col(x), col(mean), col(sd)
+    k = k if isinstance(k, Column) else F.lit(k)
+    slack = F.lit(SD_LIMIT_SLACK) * sd
+    return (
+        sd.isNull()
+        | (sd == 0)
+        | x.between(mean - k * sd - slack, mean + k * sd + slack)
+    )

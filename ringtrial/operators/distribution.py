@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import within_sd
+
 X = "_x"  # value column of a histogram
 C = "_c"  # count column of a histogram
 
@@ -72,12 +74,7 @@ def trim(hist: DataFrame, keys: Sequence[str], levels: Sequence[int],
     """
     m = with_moments(hist, keys)
     k = F.col(level_col)
-    keep = (
-        (k == 0)
-        | F.col("_sd").isNull()
-        | (F.col("_sd") == 0)
-        | F.col(X).between(F.col("_mean") - k * F.col("_sd"), F.col("_mean") + k * F.col("_sd"))
-    )
+    keep = (k == 0) | within_sd(X, "_mean", "_sd", k)
     return (
         m.withColumn(level_col, F.explode(F.array(*[F.lit(int(v)) for v in levels])))
         .where(keep)

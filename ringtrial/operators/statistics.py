@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import cv, fill_undefined
+from ..functions.numeric import cv, fill_undefined, within_sd
 from ..schemas import (CELL, PEER_DIMENSIONS, ROBUST_GROUP_ID, ROBUST_GROUP_TYPE,
                        SUMMARY_COLUMNS, TRIM_LEVELS)
 from .distribution import describe, trim, value_counts
@@ -164,7 +164,7 @@ def trimmed_results(valid: DataFrame, keys: Sequence[str] = tuple(CELL),
     m = with_group_stats(valid, keys, x, prefix="_g_")
     k = F.col("discard_nsd")
     sd, mean = F.col("_g_sd"), F.col("_g_mean")
-    keep = sd.isNull() | (sd == 0) | F.col(x).between(mean - k * sd, mean + k * sd)
+    keep = within_sd(x, mean, sd, k)
     return (
         m.withColumn("discard_nsd", F.explode(F.array(*[F.lit(int(v)) for v in levels])))
         .where(keep)

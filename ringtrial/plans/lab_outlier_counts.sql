@@ -14,8 +14,8 @@ WITH cur AS (
     SELECT center_id, plan_id, spec_id, times_id, item_id, batch_id, avg(report_data) AS mean, stddev_samp(report_data) AS sd FROM v GROUP BY center_id, plan_id, spec_id, times_id, item_id, batch_id
 ), f AS (
     SELECT v.lab_id, v.plan_id, v.times_id,
-           (g.sd IS NULL OR g.sd = 0 OR report_data BETWEEN g.mean - 2 * g.sd AND g.mean + 2 * g.sd) AS in2,
-           (g.sd IS NULL OR g.sd = 0 OR report_data BETWEEN g.mean - 3 * g.sd AND g.mean + 3 * g.sd) AS in3
+           (g.sd IS NULL OR g.sd = 0 OR report_data BETWEEN g.mean - 2 * g.sd - 1e-9 * g.sd AND g.mean + 2 * g.sd + 1e-9 * g.sd) AS in2,
+           (g.sd IS NULL OR g.sd = 0 OR report_data BETWEEN g.mean - 3 * g.sd - 1e-9 * g.sd AND g.mean + 3 * g.sd + 1e-9 * g.sd) AS in3
     FROM v JOIN g USING (center_id, plan_id, spec_id, times_id, item_id, batch_id)
 )
 SELECT lab_id, plan_id, times_id, count(*) AS results,

@@ -20,7 +20,7 @@ WITH cur AS (
     SELECT s.*, k.discard_nsd
     FROM tagged s JOIN g USING (center_id, plan_id, spec_id, times_id, item_id, batch_id, breakdown, group_id), (VALUES (0), (2), (3)) AS k(discard_nsd)
     WHERE k.discard_nsd = 0 OR g.sd IS NULL OR g.sd = 0
-       OR s.x BETWEEN g.mean - k.discard_nsd * g.sd AND g.mean + k.discard_nsd * g.sd
+       OR s.x BETWEEN g.mean - k.discard_nsd * g.sd - 1e-9 * g.sd AND g.mean + k.discard_nsd * g.sd + 1e-9 * g.sd
 )
 SELECT center_id, plan_id, spec_id, times_id, item_id, batch_id, breakdown, group_id, discard_nsd,
        count(*) AS statistics_count,
