@@ -23,12 +23,18 @@ X = "_x"  # value column of a histogram
 C = "_c"  # count column of a histogram
 
 
-def value_counts(df: DataFrame, keys: Sequence[str], x: str | Column) -> DataFrame:
-    """Histogram of ``x`` per group: (keys..., _x, _c).  NULL values are dropped."""
+def value_counts(df: DataFrame, keys: Sequence[str], x: str | Column,
+                 carry: Sequence[str] = ()) -> DataFrame:
+    """Histogram of ``x`` per group: (keys..., carry..., _x, _c).  NULL values are dropped.
+
+    ``carry`` columns ride along (such as names that ``describe`` reduces
+    with ``extra`` aggregates); a value may then span several histogram
+    rows, which every statistic below handles.
+    """
     xc = F.col(x) if isinstance(x, str) else x
     return (
         df.where(xc.isNotNull())
-        .groupBy(*[F.col(k) for k in keys], xc.alias(X))
+        .groupBy(*[F.col(k) for k in [*keys, *carry]], xc.alias(X))
         .agg(F.count(F.lit(1)).alias(C))
     )
 
@@ -65,7 +71,7 @@ def with_moments(hist: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def trim(hist: DataFrame, keys: Sequence[str], levels: Sequence[int],
-         level_col: str = "discard_nsd") -> DataFrame:
+         level_col: str = "discard_nsd", carry: Sequence[str] = ()) -> DataFrame:
     """Histogram rows that survive mean +/- k*SD of their own untrimmed group.
 
     Each level starts from the untrimmed group and none iterates.  Level 0
@@ -78,13 +84,13 @@ def trim(hist: DataFrame, keys: Sequence[str], levels: Sequence[int],
     return (
         m.withColumn(level_col, F.explode(F.array(*[F.lit(int(v)) for v in levels])))
         .where(keep)
-        .select(*keys, level_col, X, C)
+        .select(*keys, *carry, level_col, X, C)
     )
 
 
 def describe(hist: DataFrame, keys: Sequence[str], *, plain: bool = True,
              quartiles: bool = False, robust: bool = False,
-             lower_median: bool = False) -> DataFrame:
+             lower_median: bool = False, extra: dict[str, Column] | None = None) -> DataFrame:
     """Per-group statistics of a histogram.
 
     Always: n, min, max.  ``plain``: mean, median (mean of the two middle
@@ -92,6 +98,8 @@ def describe(hist: DataFrame, keys: Sequence[str], *, plain: bool = True,
     the p*(n+1) rank rule with linear interpolation (NULL below three values)
     and niqr = 0.7413*(q3 - q1).  ``robust``: one-step Algorithm A
     robust_mean and robust_sd.  ``lower_median``: the value at rank ceil(n/2).
+    ``extra``: further aggregates over the histogram rows by output name,
+    such as the lowest name of a group carried by ``value_counts``.
     """
     g = _group(keys)
     h = (
@@ -179,4 +187,7 @@ def describe(hist: DataFrame, keys: Sequence[str], *, plain: bool = True,
             .alias("robust_sd"),
         ]
 
+    for name, agg in (extra or {}).items():
+        aggs.append(agg.alias(name))
+        post.append(F.col(name))
     return h.groupBy(*keys).agg(*aggs).select(*keys, *post)

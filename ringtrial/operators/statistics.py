@@ -109,7 +109,14 @@ def robust_summary(valid: DataFrame, x: str = "report_data") -> DataFrame:
     statistics_median is Q2, statistics_avg and statistics_sd the robust mean
     and SD, and statistics_cv the NIQR (NULL below three values).
     """
-    d = robust_statistics(valid.select(*CELL, x), CELL, x)
+    return robust_columns(robust_statistics(valid.select(*CELL, x), CELL, x))
+
+
+STATISTICS_TABLE_KEY = [*CELL, "group_type", "group_id", "discard_nsd"]
+
+
+def robust_columns(d: DataFrame) -> DataFrame:
+    """Robust figures of ``describe`` in the columns of the statistics table."""
     return d.select(
         *CELL,
         F.lit(ROBUST_GROUP_TYPE).alias("group_type"),
@@ -125,14 +132,22 @@ def robust_summary(valid: DataFrame, x: str = "report_data") -> DataFrame:
     )
 
 
-STATISTICS_TABLE_KEY = [*CELL, "group_type", "group_id", "discard_nsd"]
-
+def statistics_table(valid: DataFrame, x: str = "report_data",
+                     levels: Sequence[int] = TRIM_LEVELS) -> DataFrame:
+    """The statistics table: every peer breakdown at every trim level plus the robust row.
 
-def statistics_table(valid: DataFrame, x: str = "report_data") -> DataFrame:
-    """The statistics table: every peer breakdown at every trim level plus the robust row."""
-    return peer_trimmed_statistics(valid, x).unionByName(robust_summary(valid, x)).select(
-        *STATISTICS_TABLE_KEY, *SUMMARY_COLUMNS
-    )
+    Both parts read one tagged input: the robust row of a cell is taken
+    from its all-laboratories rows (group_type 0), so the store is scanned
+    and reduced to its current rows once.
+    """
+    keys = [*CELL, "group_type", "group_id"]
+    tagged = tag_groups(valid.select(*CELL, x, *[c for _, c in PEER_DIMENSIONS]), peer_dimensions())
+    hist = value_counts(tagged, keys, x)
+    out_keys = [*keys, "discard_nsd"]
+    peer = summary_columns(describe(trim(hist, keys, levels), out_keys), out_keys)
+    overall = value_counts(tagged.where(F.col("group_type") == 0), CELL, x)
+    robust = robust_columns(describe(overall, CELL, plain=False, quartiles=True, robust=True))
+    return peer.unionByName(robust).select(*STATISTICS_TABLE_KEY, *SUMMARY_COLUMNS)
 
 
 def with_group_stats(df: DataFrame, keys: Sequence[str], x: str = "report_data",
