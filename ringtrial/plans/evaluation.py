@@ -15,9 +15,18 @@ GROUP_ROW_COLUMNS = [
 ]
 
 
-def group_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid current results of member laboratories, once per evaluation group."""
-    v = current_valid(read_reports(spark, tables_dir), GROUP_ROW_COLUMNS)
+def group_rows(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """Valid current results of member laboratories, once per evaluation group.
+
+    With ``requests`` only the requested rounds and analytes are read, and
+    the store is cut to them before the latest write per report key is
+    chosen (a report key contains its round and analyte).
+    """
+    store = read_reports(spark, tables_dir)
+    if requests is not None:
+        store = store.join(requests.select("times_id", "item_id").distinct(), ["times_id", "item_id"],
+                           "left_semi")
+    v = current_valid(store, GROUP_ROW_COLUMNS)
     return ev.attach_groups(v, read_table(spark, tables_dir, "group_members"))
 
 
@@ -61,7 +70,8 @@ LAB_SCORE_COLUMNS = [
 
 def lab_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pass or fail of each member's result at each target under the group's rule."""
-    return ev.lab_scores(group_rows(spark, tables_dir), rules(spark, tables_dir)).select(*LAB_SCORE_COLUMNS)
+    r = rules(spark, tables_dir)
+    return ev.lab_scores(group_rows(spark, tables_dir, r), r).select(*LAB_SCORE_COLUMNS)
 
 
 PASS_RATE_COLUMNS = [
@@ -71,13 +81,14 @@ PASS_RATE_COLUMNS = [
 
 def pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of members passing and failing at each target."""
-    return ev.pass_rates(group_rows(spark, tables_dir), rules(spark, tables_dir)).select(*PASS_RATE_COLUMNS)
+    r = rules(spark, tables_dir)
+    return ev.pass_rates(group_rows(spark, tables_dir, r), r).select(*PASS_RATE_COLUMNS)
 
 
 def evaluation_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Progress markers 1, 2 and 3 per requested group with data at each stage."""
-    rows = group_rows(spark, tables_dir)
     r = rules(spark, tables_dir)
+    rows = group_rows(spark, tables_dir, r)
     requested = rows.join(r.select("group_id", "times_id", "item_id"), ["group_id", "times_id", "item_id"], "left_semi")
     stats_keys = requested.select(*ev.PROGRESS_KEY)
     scored_keys = ev.lab_scores(rows, r).select(*ev.PROGRESS_KEY)
@@ -113,9 +124,3 @@ def evaluation_outputs(rows: DataFrame, r: DataFrame) -> dict[str, DataFrame]:
     rates = ev.pass_rates(req_rows, r).select(*PASS_RATE_COLUMNS)
     progress = ev.progress_markers(stats, scores).select(*ev.PROGRESS_KEY, "progress")
     return {"group_statistics": stats, "lab_scores": scores, "pass_rates": rates, "progress": progress}
-
-
-def pass_rates_of_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pass rates of the requested keys, computed in one batch."""
-    out = evaluation_outputs(group_rows(spark, tables_dir), rules(spark, tables_dir))
-    return out["pass_rates"]
