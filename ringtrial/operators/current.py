@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,10 +70,22 @@ def valid_results(current: DataFrame, columns: Sequence[str] = tuple(VALID_COLUM
     return current.where(valid_filter(missing)).select(*columns)
 
 
-def restrict_to(df: DataFrame, scopes: DataFrame, keys: Sequence[str]) -> DataFrame:
+# Largest key list that ``restrict_to`` broadcasts; beyond it both sides shuffle.
+BROADCAST_KEY_ROWS = 200_000
+
+
+def restrict_to(df: DataFrame, scopes: DataFrame, keys: Sequence[str],
+                max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
     """Rows whose key equals one of ``scopes`` exactly (a left semi join).
 
-    Spark broadcasts the scope list when its measured size is under the
-    broadcast threshold and shuffles both sides otherwise.
+    The distinct key list is computed once and counted: up to
+    ``max_broadcast_rows`` keys it is broadcast, so the large side is
+    filtered where it is read and never shuffled for the join; a longer
+    list joins by shuffling both sides.  Keys usually come out of decoded
+    messages, whose size Spark cannot estimate in advance, hence the count.
     """
-    return df.join(scopes.select(*keys).distinct(), list(keys), "left_semi")
+    keys = list(keys)
+    wanted = scopes.select(*keys).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    if wanted.count() <= max_broadcast_rows:
+        return df.join(F.broadcast(wanted), keys, "left_semi")
+    return df.join(wanted, keys, "left_semi")

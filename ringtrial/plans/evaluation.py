@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import evaluation as ev
-from ..operators.current import current_valid
+from ..operators.current import current_valid, restrict_to
 from ..schemas import CELL, SUMMARY_COLUMNS
 from ..sources.messages import decode_requests
 from ..sources.tables import read_reports, read_table
@@ -24,8 +24,7 @@ def group_rows(spark: SparkSession, tables_dir: str, requests: DataFrame | None
     """
     store = read_reports(spark, tables_dir)
     if requests is not None:
-        store = store.join(requests.select("times_id", "item_id").distinct(), ["times_id", "item_id"],
-                           "left_semi")
+        store = restrict_to(store, requests, ["times_id", "item_id"])
     v = current_valid(store, GROUP_ROW_COLUMNS)
     return ev.attach_groups(v, read_table(spark, tables_dir, "group_members"))
 
@@ -89,7 +88,7 @@ def evaluation_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Progress markers 1, 2 and 3 per requested group with data at each stage."""
     r = rules(spark, tables_dir)
     rows = group_rows(spark, tables_dir, r)
-    requested = rows.join(r.select("group_id", "times_id", "item_id"), ["group_id", "times_id", "item_id"], "left_semi")
+    requested = restrict_to(rows, r, ["group_id", "times_id", "item_id"])
     stats_keys = requested.select(*ev.PROGRESS_KEY)
     scored_keys = ev.lab_scores(rows, r).select(*ev.PROGRESS_KEY)
     return ev.progress_markers(stats_keys, scored_keys).select(*ev.PROGRESS_KEY, "progress")
@@ -108,12 +107,8 @@ def decode_eval_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def requested_keys(r: DataFrame) -> DataFrame:
-    return r.select("group_id", "times_id", "item_id").distinct()
-
-
 def restrict_requests(df: DataFrame, r: DataFrame) -> DataFrame:
-    return df.join(requested_keys(r), ["group_id", "times_id", "item_id"], "left_semi")
+    return restrict_to(df, r, ["group_id", "times_id", "item_id"])
 
 
 def evaluation_outputs(rows: DataFrame, r: DataFrame) -> dict[str, DataFrame]:

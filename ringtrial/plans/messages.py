@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.current import latest_per_key
+from ..operators.current import latest_per_key, restrict_to
 from ..schemas import REPORT_KEY, SCOPE
 from ..sources import messages as msg
 from ..sources.tables import read_reports, read_table
@@ -71,7 +71,7 @@ def touched_scope_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored row of the touched scopes; ids match exactly."""
     scopes = decoded_reports(spark, tables_dir).select(*SCOPE).distinct()
     store = read_reports(spark, tables_dir, HISTORY_COLUMNS)
-    return store.join(scopes, SCOPE, "left_semi").select(*HISTORY_COLUMNS)
+    return restrict_to(store, scopes, SCOPE).select(*HISTORY_COLUMNS)
 
 
 def message_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import evaluation as ev
 from ..operators import statistics as st
-from ..operators.current import VALID_COLUMNS, current_valid
+from ..operators.current import VALID_COLUMNS, current_valid, restrict_to
 from ..schemas import CHANGE_STREAM_SCHEMA, REPORT_KEY, SCOPE
 from ..session import run_folder
 from ..sources import messages as msg
@@ -167,7 +167,7 @@ def _start(stream: DataFrame, run: Callable[[DataFrame, int], None], checkpoint:
 
 def statistics_of_scopes(store: DataFrame, scopes: DataFrame) -> DataFrame:
     """Statistics-table rows of every cell inside ``scopes``, from the full store history."""
-    history = store.join(scopes.select(*SCOPE).distinct(), SCOPE, "left_semi")
+    history = restrict_to(store, scopes, SCOPE)
     return st.statistics_table(current_valid(history, VALID_COLUMNS))
 
 
@@ -226,9 +226,9 @@ def evaluation_batch(spark: SparkSession, requests: DataFrame, store: DataFrame,
     if rules.isEmpty():
         return
     wanted = rules.select("times_id", "item_id").distinct()
-    results = current_valid(store.join(wanted, ["times_id", "item_id"], "left_semi"), EVAL_ROW_COLUMNS)
+    results = current_valid(restrict_to(store, wanted, ["times_id", "item_id"]), EVAL_ROW_COLUMNS)
     rows = ev.attach_groups(results, members)
-    rows = rows.join(rules.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
+    rows = restrict_to(rows, rules, REQUEST_KEY)
     staged_rows = f"{staging}/rows"
     rows.write.mode("overwrite").parquet(staged_rows)
     rows = spark.read.parquet(staged_rows)
