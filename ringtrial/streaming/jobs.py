@@ -86,6 +86,7 @@ class Tables:
     quarantine: str
     statistics: str | None = None
     offsets: str | None = None
+    routed: str | None = None
     group_statistics: str | None = None
     lab_scores: str | None = None
     pass_rates: str | None = None
@@ -115,6 +116,14 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: T
             offset_audit(batch).withColumn("batch_id", F.lit(batch_id).cast("long")) \
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .partitionBy("batch_id").parquet(tables.offsets)
+        if tables.routed:
+            # Accepted messages by destination table; rewriting the batch's
+            # own partition makes a replay harmless.
+            msg.accepted(classified).select(
+                msg.destination().alias("destination"), F.lit(batch_id).cast("long").alias("batch_id"),
+                "topic", "kafka_partition", "kafka_offset", "pos", "value",
+            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("destination", "batch_id").parquet(tables.routed)
         rows = msg.report_rows(msg.accepted(classified))
         store_cols = spark.read.parquet(tables.store).columns
         rows = rows.select(*[c for c in store_cols if c in rows.columns])
