@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import is_reported
@@ -89,3 +89,22 @@ def restrict_to(df: DataFrame, scopes: DataFrame, keys: Sequence[str],
     if wanted.count() <= max_broadcast_rows:
         return df.join(F.broadcast(wanted), keys, "left_semi")
     return df.join(wanted, keys, "left_semi")
+
+
+def lookup_join(df: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+                max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """Join to a lookup table, broadcast only after its row count is checked.
+
+    Up to ``max_broadcast_rows`` rows the lookup is broadcast, so ``df``
+    is never shuffled for the join; beyond it Spark shuffles both sides.
+    """
+    table = small.persist(StorageLevel.MEMORY_AND_DISK)
+    right = F.broadcast(table) if table.count() <= max_broadcast_rows else table
+    return df.join(right, list(on), how)
+
+
+def preview(df: DataFrame, n: int, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """The first ``n`` rows: in the given order (a top-n), or in no set order."""
+    if order_by:
+        df = df.orderBy(*order_by)
+    return df.limit(n)

@@ -195,3 +195,15 @@ def decode_requests(requests: DataFrame) -> DataFrame:
         F.col("_r.tolerance").alias("tolerance"),
         F.col("_r.pos").alias("pos"),
     )
+
+
+def explode_json_array(df: DataFrame, column: str, element_schema: T.StructType | str) -> DataFrame:
+    """One row per element of a JSON array held as text, with the element's fields as columns.
+
+    Rows whose text is not an array of objects give no rows; other columns
+    of ``df`` are kept.
+    """
+    schema = T.ArrayType(element_schema) if isinstance(element_schema, T.StructType) \
+        else f"array<struct<{element_schema}>>"
+    parsed = F.from_json(F.col(column), schema)
+    return df.select(*[c for c in df.columns if c != column], F.inline(parsed))

@@ -295,6 +295,26 @@ def membership_table(tables_dir: str) -> Callable[[SparkSession], DataFrame]:
     return lambda spark: read_table(spark, tables_dir, "group_members")
 
 
+# Statistics of each micro-batch alone ---------------------------------------------------
+
+
+def start_batch_statistics(changes: DataFrame, path: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Per micro-batch, statistics of its own accepted reports by lot, instrument, method and reagent.
+
+    Each batch's rows go to its own ``batch_id`` partition, so a replayed
+    batch rewrites rather than duplicates them.
+    """
+    from ..plans.messages import batch_statistics_of
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        out = batch_statistics_of(msg.accepted(msg.classify_reports(batch)))
+        out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+    return _start(changes, run, checkpoint, trigger, "batch_statistics")
+
+
 # Running counts ---------------------------------------------------------------------------
 
 
