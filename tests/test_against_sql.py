@@ -13,7 +13,7 @@ from compare import assert_same_rows
 from ringtrial.plans import evaluation as pe
 from ringtrial.plans import messages as pm
 from ringtrial.plans import offline as po
-from ringtrial.plans import reference_sql, reference_sql_names
+from ringtrial.plans import statement_names, statement_sql
 from ringtrial.plans import reports as pr
 from ringtrial.plans import statistics as ps
 from ringtrial.plans import streams as pst
@@ -80,16 +80,16 @@ QUERIES = {
 
 
 def test_every_statement_has_a_query():
-    assert set(reference_sql_names()) <= set(QUERIES)
+    assert set(statement_names()) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_sql(spark, name, tables):
-    if name not in reference_sql_names():
+    if name not in statement_names():
         pytest.skip("no statement")
     d = folder(tables)
     got_df = QUERIES[name](spark, d)
     got = got_df.toPandas()
-    want = duck(d).execute(reference_sql(name)).df()
+    want = duck(d).execute(statement_sql(name)).df()
     assert_same_rows(got, want, list(got_df.columns))
