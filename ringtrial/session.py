@@ -53,3 +53,19 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder below the shared folder for one run of ``job``."""
     return f"{shared_folder(spark)}/ringtrial/{job}/{uuid.uuid4().hex}"
+
+
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``run_folder`` created in this run, once its contents are no longer needed.
+
+    Only paths below the shared folder's own ``ringtrial`` area are removed,
+    never a path that came from an argument or the data.
+    """
+    root = f"{shared_folder(spark)}/ringtrial/"
+    if not path.startswith(root) or len(path) <= len(root):
+        raise ValueError(f"not a run folder: {path}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -23,7 +23,7 @@ from ..operators import evaluation as ev
 from ..operators import statistics as st
 from ..operators.current import VALID_COLUMNS, current_valid, restrict_to
 from ..schemas import CHANGE_STREAM_SCHEMA, REPORT_KEY, SCOPE
-from ..session import run_folder
+from ..session import remove_run_folder, run_folder
 from ..sources import messages as msg
 from ..sources import sinks
 from ..sources.tables import read_table
@@ -153,14 +153,27 @@ def _batch_folder(spark: SparkSession, job: str, batch_id: int) -> str:
     return f"{run_folder(spark, job)}/batch-{batch_id}"
 
 
+def _staged(job: str, work: Callable[[SparkSession, DataFrame, int, str], None]):
+    """A foreachBatch function that gives ``work`` a fresh staging folder and drops it on success.
+
+    On failure the folder stays for inspection; the retried batch gets a new one.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        staging = _batch_folder(spark, job, batch_id)
+        work(spark, batch, batch_id, staging)
+        remove_run_folder(spark, staging.rsplit("/", 1)[0])
+
+    return run
+
+
 def start_report_ingest(changes: DataFrame, tables: Tables, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Mirror the change stream into the report store."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ingest_batch(spark, batch, batch_id, tables, _batch_folder(spark, "ingest", batch_id))
+    def work(spark, batch, batch_id, staging):
+        ingest_batch(spark, batch, batch_id, tables, staging)
 
-    return _start(changes, run, checkpoint, trigger, "report_ingest")
+    return _start(changes, _staged("ingest", work), checkpoint, trigger, "report_ingest")
 
 
 def _start(stream: DataFrame, run: Callable[[DataFrame, int], None], checkpoint: str,
@@ -204,11 +217,10 @@ def statistics_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table
 def start_statistics_refresh(changes: DataFrame, tables: Tables, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Ingest report changes and keep the statistics table current for the touched scopes."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        statistics_batch(spark, batch, batch_id, tables, _batch_folder(spark, "statistics", batch_id))
+    def work(spark, batch, batch_id, staging):
+        statistics_batch(spark, batch, batch_id, tables, staging)
 
-    return _start(changes, run, checkpoint, trigger, "statistics_refresh")
+    return _start(changes, _staged("statistics", work), checkpoint, trigger, "statistics_refresh")
 
 
 # Evaluation refresh -----------------------------------------------------------------------
@@ -281,13 +293,11 @@ def start_evaluation_refresh(requests: DataFrame, tables: Tables, members: Calla
     ``members`` is called once per micro-batch, so membership changes are
     picked up (it may read a relational table through ``read_jdbc``).
     """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def work(spark, batch, batch_id, staging):
         store = spark.read.parquet(tables.store)
-        evaluation_batch(spark, batch, store, members(spark), tables,
-                         _batch_folder(spark, "evaluation", batch_id))
+        evaluation_batch(spark, batch, store, members(spark), tables, staging)
 
-    return _start(requests, run, checkpoint, trigger, "evaluation_refresh")
+    return _start(requests, _staged("evaluation", work), checkpoint, trigger, "evaluation_refresh")
 
 
 def membership_table(tables_dir: str) -> Callable[[SparkSession], DataFrame]:
@@ -353,9 +363,7 @@ def start_running_counts(keyed: DataFrame, keys: Sequence[str], count_col: str,
     keys = list(keys)
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staging = _batch_folder(spark, "counts", batch_id)
+    def work(spark: SparkSession, batch: DataFrame, batch_id: int, staging: str) -> None:
         totals = batch
         if seeds is not None:
             totals = batch.alias("b").join(
@@ -376,7 +384,8 @@ def start_running_counts(keyed: DataFrame, keys: Sequence[str], count_col: str,
         merged.write.mode("overwrite").parquet(f"{staging}/table")
         spark.read.parquet(f"{staging}/table").write.mode("overwrite").parquet(table)
 
-    w = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run)
+    w = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(_staged("counts", work))
     w = w.trigger(**(trigger or {"processingTime": "60 seconds"}))
     return w.start()
 
