@@ -87,21 +87,39 @@ def message_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total rows, distinct records, distinct texts and distinct positions."""
+    """Total rows, distinct records, distinct texts and distinct positions, before any write.
+
+    The counts nest (a record has one text, a text one position), so they
+    come from three successive groupings instead of three distinct
+    aggregates over copies of the input, and each distinct text is parsed
+    once.
+    """
     c = changes(spark, tables_dir)
-    d = msg.decode_envelopes(c)
-    return d.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_distinct(F.struct(*[F.col(x) for x in c.columns])).alias("distinct_rows"),
-        F.count_distinct("value").alias("distinct_values"),
-        F.count_distinct(F.when(F.col("readable"), F.col("pos"))).alias("distinct_positions"),
+    records = c.groupBy(*c.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    texts = records.groupBy("value").agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_records"))
+    decoded = msg.decode_envelopes(texts)
+    positions = decoded.groupBy(F.when(F.col("readable"), F.col("pos")).alias("_pos")).agg(
+        F.sum("_rows").alias("_rows"), F.sum("_records").alias("_records"), F.count(F.lit(1)).alias("_texts")
+    )
+    return positions.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("total_rows"),
+        F.coalesce(F.sum("_records"), F.lit(0)).cast("long").alias("distinct_rows"),
+        F.coalesce(F.sum("_texts"), F.lit(0)).cast("long").alias("distinct_values"),
+        F.count("_pos").alias("distinct_positions"),
     )
 
 
 def latest_messages(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """The ``n`` readable messages with the highest position (a top-k preview)."""
+    """The ``n`` readable messages with the highest position (a top-n preview).
+
+    Each distinct (pos, text) pair has a position, so the top ``n`` pairs lie
+    within the top ``n`` distinct positions: those are found first from the
+    positions alone, and only their messages are de-duplicated and sorted.
+    """
     d = msg.decode_envelopes(changes(spark, tables_dir)).where(F.col("readable") & F.col("pos").isNotNull())
-    first = d.groupBy("pos", "value").agg(
+    top_positions = d.select("pos").distinct().orderBy(F.desc("pos")).limit(n)
+    candidates = d.join(F.broadcast(top_positions), "pos", "left_semi")
+    first = candidates.groupBy("pos", "value").agg(
         F.min(F.struct("kafka_partition", "kafka_offset", "op_type")).alias("_f")
     )
     return (
