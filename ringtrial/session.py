@@ -9,10 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, and splits skewed join partitions.
+# On a large cluster set spark.sql.shuffle.partitions well above the number
+# of cores (for example the shuffled bytes / 256 MB) and let adaptive
+# execution coalesce small partitions towards the advisory size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
