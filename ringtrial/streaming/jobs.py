@@ -87,6 +87,7 @@ class Tables:
     statistics: str | None = None
     offsets: str | None = None
     routed: str | None = None
+    rules: str | None = None
     group_statistics: str | None = None
     lab_scores: str | None = None
     pass_rates: str | None = None
@@ -241,6 +242,14 @@ def evaluation_batch(spark: SparkSession, requests: DataFrame, store: DataFrame,
     written after the table it reports.
     """
     rules = msg.decode_requests(requests)
+    known = tables.rules and sinks.table_exists(spark, tables.rules)
+    if known:
+        # Only a rule newer than the one already applied to its key is
+        # evaluated, so a late, older request never replaces a newer one.
+        applied = spark.read.parquet(tables.rules).select(*REQUEST_KEY, F.col("pos").alias("_applied"))
+        rules = rules.join(applied, REQUEST_KEY, "left").where(
+            F.col("_applied").isNull() | (F.col("pos") > F.col("_applied"))
+        ).drop("_applied")
     staged_rules = f"{staging}/rules"
     rules.write.mode("overwrite").parquet(staged_rules)
     rules = spark.read.parquet(staged_rules)
@@ -254,6 +263,17 @@ def evaluation_batch(spark: SparkSession, requests: DataFrame, store: DataFrame,
     rows.write.mode("overwrite").parquet(staged_rows)
     rows = spark.read.parquet(staged_rows)
 
+    publish(spark, rows, rules, tables, staging)
+    if tables.rules:
+        # Recorded last: a batch that fails before this point is evaluated again.
+        merged = rules if not known else sinks.upsert_latest(
+            spark.read.parquet(tables.rules), rules, REQUEST_KEY, "pos")
+        merged.write.mode("overwrite").parquet(f"{staging}/rules_table")
+        spark.read.parquet(f"{staging}/rules_table").write.mode("overwrite").parquet(tables.rules)
+
+
+def publish(spark: SparkSession, rows: DataFrame, rules: DataFrame, tables: Tables, staging: str) -> None:
+    """Write the four evaluation tables for ``rules``, each progress marker after its data."""
     outputs = ev_outputs(rows, rules)
     keys = rules.select(*REQUEST_KEY)
     stage_of = {"group_statistics": 1, "lab_scores": 2, "pass_rates": 3}
