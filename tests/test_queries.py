@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,3 +154,48 @@ def test_drill_down_takes_an_explicit_analyte(spark):
     rows = ps.drill_down_item(spark, d, pick.spec_id, pick.item_id)
     assert rows.where((F.col("spec_id") != pick.spec_id) | (F.col("item_id") != pick.item_id)).count() == 0
     assert rows.where("discard_nsd = 0").count() >= rows.where("discard_nsd = 3").count()
+
+
+ENVELOPE_SQL = """
+SELECT kafka_partition, kafka_offset, readable,
+       CASE WHEN readable THEN jt ->> 'table' END AS source_table,
+       CASE WHEN readable THEN jt ->> 'op_type' END AS op_type,
+       CASE WHEN readable THEN jt ->> 'op_ts' END AS op_ts,
+       CASE WHEN readable THEN jt ->> 'current_ts' END AS current_ts,
+       CASE WHEN readable THEN jt ->> 'pos' END AS pos,
+       CASE WHEN readable AND json_type(jt -> 'after') = 'OBJECT' THEN
+           list_transform(json_keys(jt -> 'after'),
+               lambda k: [lower(k), json_extract_string(jt -> 'after', '$."' || k || '"')]) END AS image
+FROM (SELECT *, coalesce(json_type(jt) = 'OBJECT', false) AS readable
+      FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS jt FROM report_changes))
+"""
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_envelopes_and_images_match_an_independent_decoding(spark, tables):
+    from conftest import duck
+    d = folder(tables)
+    got = pm.decode_change_envelopes(spark, d).toPandas()
+    want = duck(d).execute(ENVELOPE_SQL).df()
+
+    def key(row, image):
+        items = None if image is None else tuple(sorted((k, v) for k, v in image))
+        fields = [clean(getattr(row, f)) for f in ("source_table", "op_type", "op_ts", "current_ts", "pos")]
+        return (int(row.kafka_partition), int(row.kafka_offset), bool(row.readable), *fields, items)
+
+    def clean(v):
+        if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+            return None
+        return v
+
+    def pairs(image):
+        if image is None or image is pd.NA or (isinstance(image, float) and math.isnan(image)):
+            return None
+        return [(a, clean(b)) for a, b in image]
+
+    g = sorted((key(r, None if r.image is None else list(r.image.items())) for r in got.itertuples()),
+               key=repr)
+    w = sorted((key(r, pairs(r.image)) for r in want.itertuples()), key=repr)
+    assert len(g) == len(w)
+    for a, b in zip(g, w):
+        assert a == b
