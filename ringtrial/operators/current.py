@@ -73,6 +73,23 @@ def valid_results(current: DataFrame, columns: Sequence[str] = tuple(VALID_COLUM
 # Largest key list that ``restrict_to`` broadcasts; beyond it both sides shuffle.
 BROADCAST_KEY_ROWS = 200_000
 
+# Small key lists persisted by ``restrict_to`` and ``lookup_join`` so that
+# they are computed once for the count and the join; ``release_pinned``
+# frees them, as a streaming job does after each micro-batch.
+_PINNED: list[DataFrame] = []
+
+
+def _pin(df: DataFrame) -> DataFrame:
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _PINNED.append(df)
+    return df
+
+
+def release_pinned() -> None:
+    """Unpersist the key lists pinned since the last call."""
+    while _PINNED:
+        _PINNED.pop().unpersist()
+
 
 def restrict_to(df: DataFrame, scopes: DataFrame, keys: Sequence[str],
                 max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
@@ -85,7 +102,7 @@ def restrict_to(df: DataFrame, scopes: DataFrame, keys: Sequence[str],
     messages, whose size Spark cannot estimate in advance, hence the count.
     """
     keys = list(keys)
-    wanted = scopes.select(*keys).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    wanted = _pin(scopes.select(*keys).distinct())
     if wanted.count() <= max_broadcast_rows:
         return df.join(F.broadcast(wanted), keys, "left_semi")
     return df.join(wanted, keys, "left_semi")
@@ -98,7 +115,7 @@ def lookup_join(df: DataFrame, small: DataFrame, on: Sequence[str], how: str = "
     Up to ``max_broadcast_rows`` rows the lookup is broadcast, so ``df``
     is never shuffled for the join; beyond it Spark shuffles both sides.
     """
-    table = small.persist(StorageLevel.MEMORY_AND_DISK)
+    table = _pin(small)
     right = F.broadcast(table) if table.count() <= max_broadcast_rows else table
     return df.join(right, list(on), how)
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import evaluation as ev
 from ..operators import statistics as st
-from ..operators.current import VALID_COLUMNS, current_valid, restrict_to
+from ..operators.current import VALID_COLUMNS, current_valid, release_pinned, restrict_to
 from ..schemas import CHANGE_STREAM_SCHEMA, REPORT_KEY, SCOPE
 from ..session import remove_run_folder, run_folder
 from ..sources import messages as msg
@@ -162,7 +162,10 @@ def _staged(job: str, work: Callable[[SparkSession, DataFrame, int, str], None])
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staging = _batch_folder(spark, job, batch_id)
-        work(spark, batch, batch_id, staging)
+        try:
+            work(spark, batch, batch_id, staging)
+        finally:
+            release_pinned()
         remove_run_folder(spark, staging.rsplit("/", 1)[0])
 
     return run
