@@ -201,3 +201,24 @@ def test_iterated_algorithm_a_matches_expanded_brute_force(values):
             break
     assert steps == n
     assert m == pytest.approx(bm) and s == pytest.approx(bs)
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.integers(-30, 30), min_size=1, max_size=25),
+    st.lists(st.tuples(st.integers(-35, 35), st.integers(-35, 35)), min_size=1, max_size=8),
+)
+def test_count_within_equals_pairing_every_value_with_every_target(spark, values, limits):
+    # Values in tenths; limits may be inverted (lower above upper) and may sit on values.
+    hist = {}
+    for v in values:
+        hist[v / 10] = hist.get(v / 10, 0) + 1
+    h = spark.createDataFrame([(1, x, c) for x, c in hist.items()], "g int, _x double, _c long")
+    targets = spark.createDataFrame(
+        [(1, Decimal(i), Decimal(lo) / 10, Decimal(hi) / 10) for i, (lo, hi) in enumerate(limits)],
+        "g int, target decimal(20,6), _lo decimal(20,6), _hi decimal(20,6)",
+    )
+    got = {int(r.target): r.passed for r in ev.count_within(h, targets, ["g"]).collect()}
+    for i, (lo, hi) in enumerate(limits):
+        want = sum(c for x, c in hist.items() if Decimal(lo) / 10 <= Decimal(str(x)) <= Decimal(hi) / 10)
+        assert got[i] == want
