@@ -34,3 +34,14 @@ def test_main_jobs_run_no_python(spark):
                pe.pass_rates(spark, d)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert not any(node in plan for node in PYTHON_NODES), plan[:2000]
+
+
+def test_statistics_table_reads_the_store_once(spark):
+    d = folder("sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = ps.statistics_table(spark, d)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet") == 1
+    assert "ReusedExchange" in plan
