@@ -87,3 +87,26 @@ def test_bounds_give_three_targets(spark):
     from pyspark.sql import functions as F
     grid = ev.with_targets(ev.grid_spec(bounds, F.col("p"))).select("target").collect()
     assert [float(r.target) for r in grid] == [3.7, 3.8, 3.9]
+
+
+def test_four_has_lower_median_two_and_fences(spark):
+    from ringtrial.operators.reports import box_plot
+    rows = cell_rows(spark, CASES["four"][0])
+    d = one(describe(value_counts(rows, CELL, "report_data"), CELL, lower_median=True))
+    assert d.lower_median == 2
+    b = one(box_plot(rows, CELL))
+    assert (b.lower_fence, b.upper_fence) == (-2.5, 7.5)
+
+
+def test_sdi_and_cvi_of_two_labs(spark):
+    from pyspark.sql import functions as F
+
+    from ringtrial.operators import reports as rp
+    rows = spark.createDataFrame([(1, 1.0), (1, 2.0), (2, 3.0), (2, 4.0)], "lab_id bigint, report_data double") \
+        .withColumn("item_id", F.lit(7))
+    m = rp.lab_and_peer_moments(rows, ["item_id"]).select(
+        "lab_id", rp.sdi(F.col("lab_mean"), F.col("peer_mean"), F.col("peer_sd")).alias("sdi"),
+        rp.cvi(F.col("lab_sd"), F.col("peer_sd")).alias("cvi"),
+    )
+    got = {r.lab_id: (round(r.sdi, 6), round(r.cvi, 6)) for r in m.collect()}
+    assert got == {1: (-0.774597, 0.547723), 2: (0.774597, 0.547723)}
