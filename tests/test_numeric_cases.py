@@ -110,3 +110,30 @@ def test_sdi_and_cvi_of_two_labs(spark):
     )
     got = {r.lab_id: (round(r.sdi, 6), round(r.cvi, 6)) for r in m.collect()}
     assert got == {1: (-0.774597, 0.547723), 2: (0.774597, 0.547723)}
+
+
+def test_sample_insert_row_key_scope_and_destination(spark):
+    from ringtrial.functions.keys import report_row_key, scope_string
+    from ringtrial.sources import messages as msg
+    from ringtrial.sources.sinks import upsert_latest
+
+    def message(lab, pos, x):
+        return ('{"table": "EQA.REPORTS", "op_type": "I", "pos": "%s", "after": {"ID": 1, "CENTER_ID": 22, '
+                '"PLAN_ID": 168, "SPEC_ID": 57, "TIMES_ID": 410, "ITEM_ID": 798, "BATCH_ID": 1925, "LAB_ID": %d, '
+                '"ITEM_TYPE": 1, "ITEM_PRECISION": 2, "REPORT_DATA": "%s"}}' % (pos, lab, x))
+
+    values = [message(181, "00000000000000000001", "3.74"), message(78, "00000000000000000002", "1.0"),
+              message(163, "00000000000000000003", "2.0"), message(181, "00000000000000000004", "3.80")]
+    df = spark.createDataFrame([(i, 0, "t", None, v) for i, v in enumerate(values)],
+                               "kafka_offset bigint, kafka_partition int, topic string, kafka_ts timestamp_ntz, "
+                               "value string")
+    acc = msg.accepted(msg.classify_reports(df))
+    assert {r.d for r in acc.select(msg.destination().alias("d")).collect()} == {"REPORTS_BUCKET"}
+    rows = msg.report_rows(acc)
+    keys = {r.lab_id: (r.row_key, r.scope) for r in
+            rows.select("lab_id", report_row_key().alias("row_key"), scope_string().alias("scope")).collect()}
+    assert keys[181] == ("a23d_168_57_410_798", "168_57_410_798")
+    assert keys[78][0][:4] == keys[163][0][:4] == "ccf4"
+    latest = upsert_latest(rows.limit(0), rows, ["plan_id", "spec_id", "times_id", "item_id", "batch_id", "lab_id"])
+    got = {r.lab_id: r.report_data for r in latest.collect()}
+    assert got == {181: 3.8, 78: 1.0, 163: 2.0}
