@@ -81,3 +81,17 @@ def test_batch_statistics_job_in_one_batch_equals_the_batch_query(spark, scratch
     want = batch_statistics(spark, d).toPandas()
     got = spark.read.parquet(out).drop("batch_id").toPandas()
     assert_same_rows(got, want, list(want.columns))
+
+
+def test_gbk_results_csv_keeps_codes_and_names(spark, scratch_dir):
+    # A results file made up for the test, in the legacy GBK encoding.
+    path = os.path.join(scratch_dir, "results_gbk.csv")
+    with open(path, "w", encoding="gbk") as fh:
+        fh.write("PTIndex,LabIndex,PTMaterialIndex,itemindex,result\n0001,00100022,001,0125,阴性\n")
+    previous = spark.conf.get("spark.sql.legacy.javaCharsets", "false")
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    try:
+        row = read_csv(spark, path, encoding="GBK").first()
+    finally:
+        spark.conf.set("spark.sql.legacy.javaCharsets", previous)
+    assert (row.PTIndex, row.itemindex, row.result) == ("0001", "0125", "阴性")
