@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import evaluation as ev
 from ..operators.current import current_valid, restrict_to
@@ -90,7 +91,10 @@ def evaluation_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = group_rows(spark, tables_dir, r)
     requested = restrict_to(rows, r, ["group_id", "times_id", "item_id"])
     stats_keys = requested.select(*ev.PROGRESS_KEY)
-    scored_keys = ev.lab_scores(rows, r).select(*ev.PROGRESS_KEY)
+    # Every group with rows and a scored rule has at least one target, so
+    # its keys are those of the scores without building them.
+    scored_keys = restrict_to(rows, r.where(F.col("rule_type") != 3), ["group_id", "times_id", "item_id"]) \
+        .select(*ev.PROGRESS_KEY)
     return ev.progress_markers(stats_keys, scored_keys).select(*ev.PROGRESS_KEY, "progress")
 
 

@@ -281,6 +281,7 @@ def publish(spark: SparkSession, rows: DataFrame, rules: DataFrame, tables: Tabl
     keys = rules.select(*REQUEST_KEY)
     stage_of = {"group_statistics": 1, "lab_scores": 2, "pass_rates": 3}
     for name in ("group_statistics", "lab_scores", "pass_rates"):
+        # Each marker is read from the staged copy of the table it reports.
         path = getattr(tables, name)
         new = outputs[name]
         staged = f"{staging}/{name}_new"
@@ -290,7 +291,7 @@ def publish(spark: SparkSession, rows: DataFrame, rules: DataFrame, tables: Tabl
             spark, path, lambda old, new=new: sinks.replace_within(old, new, keys, REQUEST_KEY),
             keys, ["times_id"], f"{staging}/{name}", new.limit(0),
         )
-        marks = ev_progress(outputs, stage_of[name])
+        marks = new.select(*ev.PROGRESS_KEY).distinct().withColumn("progress", F.lit(stage_of[name]))
         sinks.rewrite_partitions(
             spark, tables.progress,
             lambda old, marks=marks: sinks.insert_missing(old, marks, [*ev.PROGRESS_KEY, "progress"]),
@@ -304,11 +305,6 @@ def ev_outputs(rows: DataFrame, rules: DataFrame) -> dict[str, DataFrame]:
     return evaluation_outputs(rows, rules)
 
 
-def ev_progress(outputs: dict[str, DataFrame], stage: int) -> DataFrame:
-    source = outputs["group_statistics"] if stage == 1 else outputs["lab_scores"]
-    return source.select(*ev.PROGRESS_KEY).distinct().withColumn("progress", F.lit(stage))
-
-
 def start_evaluation_refresh(requests: DataFrame, tables: Tables, members: Callable[[SparkSession], DataFrame],
                              checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Evaluate each request in the micro-batch where it arrives.
