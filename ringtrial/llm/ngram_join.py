@@ -210,6 +210,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_per_class(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each class of linked documents: that with the smallest ``doc_id``.
+
+    Of rows sharing that id the first by text stays.  Rows without words, or
+    without an id, link nothing and all stay.
+    """
+    classes = similar_documents(docs, words, percent)
+    gone = classes.where("component_id != doc_id").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+
+
 def shingle_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of ``documents`` with at least 85 % of their 4-word shingles in common."""
     return similar_documents(read_table(spark, tables_dir, "documents"), words=4, percent=85)
