@@ -21,6 +21,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringtrial.llm.tables import slices
+
 # How a byte-level vocabulary cuts text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -83,7 +85,7 @@ def format_turns(conversations: DataFrame, ranks_path: str | None = None) -> Dat
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = chat_encoding(ranks)
-        for batch in batches:
+        for batch in slices(batches):
             roles, texts = ([x or "" for x in batch.column(i).to_pylist()] for i in (2, 3))
             ids, loss, ends = assemble(encoding, roles, texts)
             starts = np.concatenate([[0], ends[:-1]]).astype(int) if len(ends) else ends
@@ -137,7 +139,7 @@ def conversation_digests(formatted: DataFrame, ranks_path: str | None = None) ->
             conv_id, turns, every, chars, under, length = current
             done.append((conv_id, turns, every.hexdigest(), chars, under.hexdigest(), length))
 
-        for batch in batches:
+        for batch in slices(batches):
             for conv_id, ids, loss in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if current is None or current[0] != conv_id:
                     if current is not None:

@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringtrial.llm.prefilter import flag_candidates
 from ringtrial.llm.repeats import OCCURRENCES, anchored_windows, covered, occurrence_batch, repeated_windows, row_key
-from ringtrial.llm.tables import read_table
+from ringtrial.llm.tables import read_table, slices, stage
 
 RUN_LINES = 3
 LONG_LINE_WORDS = 20
@@ -32,7 +33,7 @@ def filled_lines(text: bytes) -> tuple[list[bytes], list[int]]:
 
 def _fingerprints(docs: DataFrame, run_lines: int, long_line_words: int, long_only: bool) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for text in batch.column(2).cast(pa.binary()).to_pylist():
                 lines, filled = filled_lines(text or b"")
@@ -61,23 +62,19 @@ def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_w
     single = repeated_windows(_fingerprints(docs, run_lines, long_line_words, long_only=True), later_only=True)
     rest = [c for c in docs.columns if c not in ("text", "n_chars")]
     rows = docs.select(row_key().alias("_row"), "text", F.struct(*[F.col(f"`{c}`") for c in rest]).alias("_rest"))
-    marked = runs.select(F.col("row").alias("_row"), F.col("windows").alias("_runs")).join(
-        single.select(F.col("row").alias("_row"), F.col("windows").alias("_single")), "_row", "full")
-    joined = rows.join(marked, "_row", "left")
-
-    @F.pandas_udf("text string, n_lines long, n_removed long")
-    def strip(texts, run_windows, single_windows):
-        import pandas as pd
-
-        out = []
-        for text, r, s in zip(texts, run_windows, single_windows, strict=True):
-            lines, filled = filled_lines((text or "").encode())
-            gone = covered(len(filled), run_lines, _dicts(r)) | covered(len(filled), 1, _dicts(s))
-            if gone.any():
-                drop = {filled[k] for k in np.flatnonzero(gone)}
-                text = b"\n".join(line for i, line in enumerate(lines) if i not in drop).decode()
-            out.append((text, len(filled), int(gone.sum())))
-        return pd.DataFrame(out, columns=["text", "n_lines", "n_removed"])
+    marked = stage(runs.select(F.col("row").alias("_row"), F.col("windows").alias("_runs")).join(
+        single.select(F.col("row").alias("_row"), F.col("windows").alias("_single")), "_row", "full"), "repeated-lines")
+    # Only texts that may have repeated lines are shuffled to meet them.
+    flagged = flag_candidates(rows, F.col("_row"), marked.select("_row"), "_flag")
+    untouched = flagged.where("not _flag").withColumns({c: F.lit(None).cast(marked.schema[c].dataType) for c in ("_runs", "_single")})
+    joined = flagged.where("_flag").join(marked, "_row", "left").unionByName(untouched)
+
+    kind = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_removed", pa.int64())])
+
+    @F.arrow_udf("struct<text: string, n_lines: long, n_removed: long>")
+    def strip(texts: pa.Array, run_windows: pa.Array, single_windows: pa.Array) -> pa.Array:
+        return pa.array((_stripped(t.as_py(), r.as_py(), s.as_py(), run_lines)
+                         for t, r, s in zip(texts, run_windows, single_windows, strict=True)), kind)
 
     done = joined.select("_rest", strip("text", "_runs", "_single").alias("_new"))
     columns = [F.col("_new.text") if c == "text" else F.length("_new.text").cast("long").alias(c) if c == "n_chars"
@@ -85,8 +82,14 @@ def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_w
     return done.select(*columns, "_new.n_lines", "_new.n_removed")
 
 
-def _dicts(windows) -> list[dict]:
-    return [] if windows is None else [w if isinstance(w, dict) else w.asDict() for w in windows]
+def _stripped(text: str | None, runs: list[dict] | None, single: list[dict] | None, run_lines: int) -> dict:
+    """A text without the lines in the given windows, and how many lines it had and lost."""
+    lines, filled = filled_lines((text or "").encode())
+    gone = covered(len(filled), run_lines, runs) | covered(len(filled), 1, single)
+    if gone.any():
+        drop = {filled[k] for k in np.flatnonzero(gone)}
+        text = b"\n".join(line for i, line in enumerate(lines) if i not in drop).decode()
+    return {"text": text, "n_lines": len(filled), "n_removed": int(gone.sum())}
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

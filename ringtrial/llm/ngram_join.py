@@ -1,13 +1,12 @@
-"""Exact set-similarity self-join of documents on word shingles.
+"""Set-similarity self-join of documents on word shingles.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a
-threshold.  The work is cut into tiles by set size, and no pair is lost:
+threshold.  The work is cut into tiles by set size:
 
 1. Equal sets share a fingerprint and count as one node.
-2. The space of shingle hashes is cut into more parts than two linked sets of a
-   size band can differ in, so linked sets agree on all shingles of some part.
-   Nodes that share a part's hash are tied together, through the smallest, into
-   candidate groups.
+2. Nodes are tied into candidate groups by signatures of minima under random
+   permutations.  Linked sets share a signature but for a chance of one in a
+   billion; sets with a common passage only rarely do.
 3. A group's nodes are sorted by size and cut into tiles; each pair of tiles
    whose sizes can link is one unit of work.  Within it, hashed bitmaps bound
    every overlap from above by counting bits, and only pairs that pass, and are
@@ -18,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringtrial.llm.components import components
-from ringtrial.llm.tables import read_table, stage
+from ringtrial.llm.prefilter import flag_candidates
+from ringtrial.llm.tables import free_name, read_table, slices, stage
 from ringtrial.llm.wordhash import mix, text_bytes, window_hashes, word_hashes
 
-BAND_RATIO = 1.5
 TILE_SHINGLES = 1_000_000  # 8 MB of hashes per tile, unless one document has more
 
 
@@ -43,50 +43,37 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mix(shingles * np.uint64(0xE7037ED1A0B428DB)).sum(dtype=np.uint64).astype(np.int64))
 
 
-def most_differing(size: int, percent: int) -> int:
-    """How many shingles two linked sets can differ in if the smaller has ``size``."""
-    return size * (100 - percent) // percent
+@lru_cache
+def banding(percent: int) -> tuple[int, int]:
+    """Minima per signature and number of signatures, such that linked sets share one but for a chance of 1e-9."""
+    rows = min(8, max(1, round(math.log(0.3) / math.log(max(percent, 1) / 100.001))))
+    return rows, math.ceil(math.log(1e-9) / math.log(1 - (percent / 100.001) ** rows))
 
 
-def band_top(band: int) -> int:
-    """The largest set size of a band."""
-    return math.ceil(BAND_RATIO ** (band + 1)) - 1
+@lru_cache
+def _permutations(count: int) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.Generator(np.random.PCG64(11))
+    return rng.integers(0, 2**32, count, np.uint32), rng.integers(0, 2**32, count, np.uint32) | np.uint32(1)
 
 
-def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which any two linked, unequal sets share at least one.
-
-    A set signs the band of its own size and, if it can link with a smaller
-    band's sets, that one too.  A band has D+1 parts and some spare ones, D
-    being the most that sets linked there can differ in.  Of a set with more
-    than D non-empty parts those are enough; any other set signs its empty
-    parts too.
-    """
-    size = len(shingles)
-    band = 0
-    while band_top(band) < size:
-        band += 1
-    out = []
-    for b in (band, band - 1):
-        differ = most_differing(band_top(b), percent) if b >= 0 else 0
-        if differ == 0 or b < band and size > band_top(b) + differ:
-            continue
-        parts = differ + 3 + differ // 25
-        part = (shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(part, prepend=np.uint64(2**63)))
-        signed = mix(np.add.reduceat(mix(shingles), starts)) if size else np.empty(0, np.uint64)
-        which = part[starts]
-        if len(starts) <= differ:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), which)
-            which, signed = np.concatenate([which, empty]), np.concatenate([signed, np.zeros(len(empty), np.uint64)])
-        out.append(mix(signed + (which << np.uint64(8) | np.uint64(b)) * np.uint64(0x9E3779B97F4A7C15)))
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+def minhash_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes over groups of minima of the set under random permutations."""
+    rows, bands = banding(percent)
+    flip, factor = _permutations(rows * bands)
+    low = np.full(rows * bands, 2**32 - 1, np.uint32)
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    for at in range(0, len(short), 512):
+        low = np.minimum(low, ((short[at : at + 512, None] ^ flip) * factor).min(axis=0))
+    out = np.arange(bands, dtype=np.uint64)
+    for column in low.reshape(bands, rows).T:
+        out = mix(out ^ column) + column
+    return mix(out)
 
 
 def measure_sets(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id, n_shingles, node``: each document's set size and fingerprint (NULL for a text without words)."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, nodes = [], []
             for data in text_bytes(batch.column(1)):
                 s = shingle_set(data, words)
@@ -101,12 +88,12 @@ def measure_sets(docs: DataFrame, words: int) -> DataFrame:
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``node, signature`` for every signature of every document."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             nodes, signed = [], []
             for data in text_bytes(batch.column(0)):
                 s = shingle_set(data, words)
                 if len(s):
-                    signed.append(part_signatures(s, percent))
+                    signed.append(minhash_signatures(s, percent))
                     nodes.append(np.full(len(signed[-1]), fingerprint(s)))
             if nodes:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(signed).view(np.int64))],
@@ -170,7 +157,8 @@ def verified_links(members: DataFrame, docs: DataFrame, words: int, percent: int
                    & (F.col("b.low") * percent <= F.col("a.high") * 100))
     pairs = meets.select("a.grp", F.col("a.tile").alias("t1"), F.col("b.tile").alias("t2"))
     sides = pairs.select("grp", "t1", "t2", F.explode(F.array_distinct(F.array("t1", "t2"))).alias("tile"))
-    work = tiled.join(docs.select("doc_id", "text"), "doc_id").join(sides, ["grp", "tile"])
+    texts = flag_candidates(docs.select("doc_id", "text"), F.col("doc_id"), tiled.select("doc_id"), "wanted").where("wanted")
+    work = tiled.join(texts, "doc_id").join(sides, ["grp", "tile"])
 
     def link(table: pa.Table) -> pa.Table:
         sets = {}  # a repeated doc_id may bring other texts along; the fingerprint tells which is meant
@@ -213,12 +201,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 def one_per_class(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each class of linked documents: that with the smallest ``doc_id``.
 
-    Of rows sharing that id the first by text stays.  Rows without words, or
-    without an id, link nothing and all stay.
+    Rows without words, or without an id, link nothing and all stay, as do
+    rows that share the class's smallest id.
     """
     classes = similar_documents(docs, words, percent)
-    gone = classes.where("component_id != doc_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    gone = stage(classes.where("component_id != doc_id").select(F.col("doc_id").alias("_gone")).distinct(), "near-copies")
+    name = free_name(docs, "flagged")
+    flagged = flag_candidates(docs, F.col("doc_id"), gone, name)
+    kept = flagged.where(name).join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    return flagged.where(~F.col(name)).union(kept).drop(name)
 
 
 def shingle_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtrial.llm.tables import read_table
-from ringtrial.llm.tokens import encode_texts
+from ringtrial.llm.tables import read_table, slices
+from ringtrial.llm.tokens import text_encoder
 
 POOL_PIECES = 512
 ROWS_OUT = 2048
@@ -119,6 +119,46 @@ class Packer:
             self.demand[i] = self.demand[len(self.pool)]
 
 
+PIECE_COLUMNS = {"start": "long", "length": "long", "n_loss": "long", "ids": "binary", "doc_tokens": "long",
+                 "sequence_id": "long", "offset": "long"}
+
+
+def _piece_rows(placed: list, key_type: pa.DataType) -> pa.RecordBatch:
+    whole = lambda values: pa.array(values, pa.int64())
+    return pa.RecordBatch.from_arrays([
+        pa.array([e.key for e, *_ in placed], key_type),
+        whole([start for _, start, *_ in placed]),
+        whole([end - start for _, start, end, *_ in placed]),
+        whole([e.loss(start, end) for e, start, end, *_ in placed]),
+        pa.array([e.ids[start:end].tobytes() for e, start, end, *_ in placed], pa.binary()),
+        whole([len(e.ids) for e, *_ in placed]),
+        whole([sequence for *_, sequence, _ in placed]),
+        whole([offset for *_, offset in placed]),
+    ], ["key", *PIECE_COLUMNS])
+
+
+def pack_batches(batches: Iterable[pa.RecordBatch], limits: Limits) -> Iterator[pa.RecordBatch]:
+    """Pack one partition's batches of (key, ids) or (key, ids, loss)."""
+    packer, key_type = Packer(limits, TaskContext.get().partitionId() << 40), None
+    for batch in slices(batches):
+        key_type = batch.column(0).type
+        masks = batch.column(2).to_pylist() if batch.num_columns > 2 else [None] * batch.num_rows
+        for key, ids, mask in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), masks, strict=True):
+            before = None if mask is None else np.concatenate([[0], np.cumsum(np.frombuffer(mask, np.uint8), dtype=np.int64)])
+            packer.add(Example(key, np.frombuffer(ids or b"", "<u4"), before))
+            if len(packer.placed) >= ROWS_OUT:
+                yield _piece_rows(packer.placed, key_type)
+                packer.placed.clear()
+    while packer.pool:
+        packer.fill_one()
+    if packer.placed:
+        yield _piece_rows(packer.placed, key_type)
+
+
+def _piece_schema(rows: DataFrame, key: str) -> str:
+    return ", ".join([f"key {rows.schema[key].dataType.simpleString()}", *(f"{c} {t}" for c, t in PIECE_COLUMNS.items())])
+
+
 def pack_examples(examples: DataFrame, limits: Limits = Limits(), key: str = "doc_id") -> DataFrame:
     """Pieces of the examples with their place: one row per piece.
 
@@ -129,50 +169,16 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), key: str = "do
     without ids yields no row; repeated rows are packed each on its own, and a
     NULL key is carried along.
     """
-    if "loss" not in examples.columns:
-        examples = examples.withColumn("loss", F.lit(None).cast("binary"))
-    kind = examples.schema[key].dataType
-    key_type = examples.select(key).limit(0).toArrow().schema.field(0).type
-    names = ["key", "start", "length", "n_loss", "ids", "doc_tokens", "sequence_id", "offset"]
-
-    def rows(placed: list) -> pa.RecordBatch:
-        columns = [
-            pa.array([e.key for e, *_ in placed], key_type),
-            *[pa.array(c, pa.int64()) for c in (
-                [s for _, s, *_ in placed],
-                [t - s for _, s, t, *_ in placed],
-                [e.loss(s, t) for e, s, t, *_ in placed],
-            )],
-            pa.array([e.ids[s:t].tobytes() for e, s, t, *_ in placed], pa.binary()),
-            *[pa.array(c, pa.int64()) for c in (
-                [len(e.ids) for e, *_ in placed],
-                [q for *_, q, _ in placed],
-                [o for *_, o in placed],
-            )],
-        ]
-        return pa.RecordBatch.from_arrays(columns, names)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(limits, TaskContext.get().partitionId() << 40)
-        for batch in batches:
-            for k, ids, loss in zip(*batch.columns, strict=True):
-                mask = loss.as_py()
-                before = None if mask is None else np.concatenate([[0], np.cumsum(np.frombuffer(mask, np.uint8), dtype=np.int64)])
-                packer.add(Example(k.as_py(), np.frombuffer(ids.as_py() or b"", "<u4"), before))
-                if len(packer.placed) >= ROWS_OUT:
-                    yield rows(packer.placed)
-                    packer.placed.clear()
-        while packer.pool:
-            packer.fill_one()
-        yield rows(packer.placed)
-
-    schema = f"key {kind.simpleString()}, start long, length long, n_loss long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return examples.select(key, "ids", "loss").mapInArrow(pack, schema).withColumnRenamed("key", key)
+    columns = [key, "ids", *(["loss"] if "loss" in examples.columns else [])]
+    packed = examples.select(*columns).mapInArrow(lambda batches: pack_batches(batches, limits), _piece_schema(examples, key))
+    return packed.withColumnRenamed("key", key)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, limits: Limits = Limits()) -> DataFrame:
-    """Whole documents as token ids, packed into sequences."""
-    return pack_examples(encode_texts(docs, tokenizer), limits)
+    """Whole documents as token ids, packed into sequences; rows as from ``pack_examples``."""
+    encode = text_encoder(tokenizer)
+    packed = docs.select("doc_id", "text").mapInArrow(lambda batches: pack_batches(encode(batches), limits), _piece_schema(docs, "doc_id"))
+    return packed.withColumnRenamed("key", "doc_id")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

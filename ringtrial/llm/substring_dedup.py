@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrial.llm.repeats import OCCURRENCES, anchored_windows, covered, occurrence_batch, repeated_windows, row_key
-from ringtrial.llm.tables import read_table
+from ringtrial.llm.tables import read_table, slices
 from ringtrial.llm.wordhash import text_bytes, word_hashes
 
 PHRASE_WORDS = 8
@@ -29,7 +29,7 @@ PHRASE_WORDS = 8
 def index_phrases(docs: DataFrame, length: int) -> DataFrame:
     """The reference index: every anchor phrase with its windows of ``length`` words."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [anchored_windows(word_hashes(t), length, PHRASE_WORDS) for t in text_bytes(batch.column(2))]
             yield occurrence_batch(batch.column(0).to_pylist(), batch.column(1).to_pylist(), found)
 
@@ -47,7 +47,7 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     rows = docs.select(row_key().alias("row"), "doc_id", "text").join(factors, "row", "left")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             n_words, n_removed, texts = [], [], []
             for text, windows in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 words = (text or b"").split()

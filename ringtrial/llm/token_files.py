@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringtrial.llm.tables import read_table, stage
+from ringtrial.llm.tables import read_table, slices, stage
 from ringtrial.llm.tokens import encode_texts
 from ringtrial.session import run_folder
 
@@ -111,7 +111,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         part, writer, stream = TaskContext.get().partitionId(), None, None
         fs, root = open_folder(folder)
         path = f"{root}/{part:08d}-{uuid.uuid4().hex}.ids.zst"
-        for batch in batches:
+        for batch in slices(batches):
             if batch.num_rows and writer is None:
                 fs.create_dir(root, recursive=True)
                 stream = fs.open_output_stream(path, compression=None)
@@ -133,7 +133,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = open_folder(folder)
-        for batch in batches:
+        for batch in slices(batches):
             for part, path in zip(*batch.columns, strict=True):
                 with fs.open_input_file(f"{root}/{path}") as source:
                     reader = TokenFileReader(source)
