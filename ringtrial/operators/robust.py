@@ -131,8 +131,15 @@ def iterated_algorithm_a(values, weights, tolerance: float = 1e-9,
 
 
 def _agg(fn):
-    def run(x: pd.Series, c: pd.Series) -> float:
-        out = fn(x.to_numpy(dtype=float), c.to_numpy(dtype=np.int64))
+    def run(*columns: pd.Series) -> float:
+        x = columns[0].to_numpy(dtype=float)
+        known = ~np.isnan(x)
+        c = columns[1].to_numpy(dtype=np.int64) if len(columns) > 1 else np.ones(len(x), np.int64)
+        if not known.any():
+            return float("nan")
+        if len(columns) == 1:
+            x, c = np.unique(x[known], return_counts=True)
+        out = fn(x, c)
         return float("nan") if out is None else float(out)
     return run
 
@@ -170,14 +177,14 @@ SQL_AGGREGATES = {
 def register_sql_aggregates(spark: SparkSession) -> list[str]:
     """Registers middle_value, a_mean, a_sd, q_median and niqr as SQL aggregates.
 
-    Each takes (value, weight) and returns a double; an undefined result
+    Each takes a value, or a value and its weight, and returns a double; an undefined result
     (a quartile below three values) is NaN, which callers turn into NULL
-    with ``nanvl``.  Run them over value counts so one call holds the
-    distinct values of a group, not its every row.
+    with ``nanvl``.  For large groups run them over value counts, so one call
+    holds the distinct values of a group, not its every row.
     """
     names = []
     for name, fn in SQL_AGGREGATES.items():
-        udf = F.pandas_udf(_agg(fn), returnType=T.DoubleType())
+        udf = F.pandas_udf(_agg(fn), T.DoubleType(), F.PandasUDFType.GROUPED_AGG)
         spark.udf.register(name, udf)
         names.append(name)
     return names

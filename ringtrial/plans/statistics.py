@@ -134,16 +134,17 @@ def drill_down(df: DataFrame, **key_values) -> DataFrame:
 
 def drill_down_item(spark: SparkSession, tables_dir: str, spec_id: int | None = None,
                     item_id: int | None = None) -> DataFrame:
-    """Raw (k = 0) and trimmed (k = 2, 3) results of one speciality and analyte.
+    """Raw (k = 0) and trimmed (k = 2, 3) results of a speciality, an analyte, or both.
 
     Without arguments it picks the busiest analyte of the national programme.
     """
     v = valid(spark, tables_dir, [*CELL, "lab_id", "report_data"])
+    chosen = {k: x for k, x in (("spec_id", spec_id), ("item_id", item_id)) if x is not None}
+    if chosen:
+        v = drill_down(v, **chosen)
+    else:
+        # The chosen analyte is one row; the semi join broadcasts it.
+        v = v.join(F.broadcast(busiest_item(v)), ["spec_id", "item_id"], "left_semi")
+    # A cell lies within one analyte, so trimming after the choice gives the same results.
     raw = v.withColumn("discard_nsd", F.lit(0)).select(*TRIMMED_COLUMNS)
-    rows = raw.unionByName(st.trimmed_results(v).select(*TRIMMED_COLUMNS))
-    if spec_id is not None and item_id is not None:
-        return drill_down(rows, spec_id=spec_id, item_id=item_id)
-    # The chosen analyte is one row; the semi join broadcasts it.
-    return rows.join(F.broadcast(busiest_item(v)), ["spec_id", "item_id"], "left_semi").select(
-        *TRIMMED_COLUMNS
-    )
+    return raw.unionByName(st.trimmed_results(v).select(*TRIMMED_COLUMNS))

@@ -32,6 +32,6 @@ WITH cur AS (
     SELECT *, floor((upper_bound - lower_bound) * (10 ^ coalesce(p, 0))::DECIMAL(20,0))::BIGINT AS n_steps FROM bb
 )
 SELECT DISTINCT center_id, plan_id, spec_id, times_id, item_id, batch_id, group_id,
-       ((round(lower_bound * (10 ^ coalesce(p, 0))::DECIMAL(20,0), 0) + i)
+       ((round(lower_bound * (10 ^ coalesce(p, 0))::DECIMAL(20,0) + i, 0))
         / (10 ^ coalesce(p, 0))::DECIMAL(20,0))::DECIMAL(20,6) AS target
 FROM steps, range(0, n_steps + 1) AS r(i)

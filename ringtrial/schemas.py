@@ -129,7 +129,7 @@ ENVELOPE_SCHEMA = T.StructType([
     T.StructField("op_ts", T.StringType()),
     T.StructField("current_ts", T.StringType()),
     T.StructField("pos", T.StringType()),
-    T.StructField("after", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("after", T.StringType()),
     T.StructField("_corrupt", T.StringType()),
 ])
 

@@ -31,10 +31,11 @@ def decode_envelopes(changes: DataFrame, value: str = "value") -> DataFrame:
         F.col(value), ENVELOPE_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
     )
+    bare = trim_blanks(F.col(value))
     readable = (
         F.col("_e").isNotNull()
         & F.col("_e._corrupt").isNull()
-        & F.ltrim(F.col(value)).startswith("{")
+        & bare.startswith("{") & bare.endswith("}")
     )
     # Each one-element explode pins its value: the text is parsed and the
     # image built once per row, however many fields and filters read them
@@ -43,22 +44,20 @@ def decode_envelopes(changes: DataFrame, value: str = "value") -> DataFrame:
     e = changes.select("*", F.explode(F.array(parsed)).alias("_e")).withColumn(
         "readable", F.coalesce(readable, F.lit(False))
     )
-    e = e.select("*", F.explode(F.array(F.when(F.col("readable"), lower_keys(F.col("_e.after"))))).alias("image"))
-
     def field(name: str) -> Column:
         return F.when(F.col("readable"), F.col(f"_e.{name}"))
 
-    return e.select(
-        *[c for c in changes.columns],
+    e = e.select(
+        *changes.columns,
         "readable",
         field("table").alias("source_table"),
-        field("op_type").alias("op_type"),
-        field("op_ts").alias("op_ts"),
-        field("current_ts").alias("current_ts"),
-        field("pos").alias("pos"),
-        field("after").alias("raw_image"),
-        "image",
+        *[field(name).alias(name) for name in ("op_type", "op_ts", "current_ts", "pos")],
+        field("after").alias("_after"),
     )
+    # The image is parsed on its own, so one that is no object leaves the envelope readable.
+    image = F.when(F.col("_after").startswith("{"), F.from_json("_after", "map<string,string>"))
+    e = e.select("*", F.explode(F.array(image)).alias("raw_image")).drop("_after")
+    return e.select("*", F.explode(F.array(lower_keys(F.col("raw_image")))).alias("image"))
 
 
 # Separator for joining field names; it cannot occur in a JSON field name
@@ -67,13 +66,20 @@ _KEY_SEP = "\u0001"
 
 
 def lower_keys(m: Column) -> Column:
-    """The map with lower-cased keys.
+    """The map with lower-cased keys; of keys that differ only in case the last one counts.
 
     Built from array functions rather than a lambda, so that Spark can
     compute it once per row and share it between every field read from it.
+    Lambdas serve only maps with such keys, or with the separator in a key.
     """
     keys = F.split(F.lower(F.array_join(F.map_keys(m), _KEY_SEP)), _KEY_SEP)
-    return F.when(F.size(m) > 0, F.map_from_arrays(keys, F.map_values(m))).otherwise(m)
+    lowered = F.transform(F.map_keys(m), F.lower)
+    last = F.filter(
+        F.transform(F.map_entries(m), lambda e, i: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value"), i.alias("i"))),
+        lambda e: e["i"] == F.size(m) - F.array_position(F.reverse(lowered), e["key"]))
+    settled = F.map_from_entries(F.transform(last, lambda e: F.struct(e["key"], e["value"])))
+    plain = (F.size(keys) == F.size(m)) & (F.size(F.array_distinct(keys)) == F.size(m))
+    return F.when(F.size(m) == 0, m).when(plain, F.map_from_arrays(keys, F.map_values(m))).otherwise(settled)
 
 
 def image_field(name: str, image: str = "image") -> Column:
@@ -89,15 +95,23 @@ def is_insert(op: str = "op_type") -> Column:
     return F.col(op).isin("I", "i")
 
 
+# White space that producers put around values, the ideographic blank included.
+BLANKS = " \t\n\x0b\f\r\u00a0\u3000"
+
+
+def trim_blanks(text: Column) -> Column:
+    return F.btrim(text, F.lit(BLANKS))
+
+
 def as_integer(text: Column, dtype: T.DataType = T.LongType()) -> Column:
     """Text that reads as an integer (quoted digits allowed), else NULL."""
-    t = F.trim(text)
+    t = trim_blanks(text)
     return F.when(t.rlike(_INTEGER), t.try_cast(dtype))
 
 
 def as_decimal_number(text: Column) -> Column:
     """Text that, trimmed of white space, is a finite decimal number, as a double."""
-    t = F.trim(text)
+    t = trim_blanks(text)
     d = t.try_cast("double")
     return F.when(t.rlike(_DECIMAL) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
@@ -106,7 +120,7 @@ def reject_reason(decoded: DataFrame) -> Column:
     """First reason that applies to a decoded report message, NULL when accepted."""
     bad_key = F.lit(False)
     for f in REPORT_ID_FIELDS:
-        bad_key = bad_key | as_integer(image_field(f)).isNull()
+        bad_key = bad_key | as_integer(image_field(f), REPORT_INT_FIELDS.get(f, T.LongType())).isNull()
     rd = image_field("report_data")
     bad_measurement = rd.isNotNull() & as_decimal_number(rd).isNull()
     return (

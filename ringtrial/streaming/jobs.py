@@ -245,6 +245,8 @@ def evaluation_batch(spark: SparkSession, requests: DataFrame, store: DataFrame,
     written after the table it reports.
     """
     rules = msg.decode_requests(requests)
+    if tables.rules:
+        sinks.finish_interrupted(spark, tables.rules)
     known = tables.rules and sinks.table_exists(spark, tables.rules)
     if known:
         # Only a rule newer than the one already applied to its key is
@@ -272,7 +274,7 @@ def evaluation_batch(spark: SparkSession, requests: DataFrame, store: DataFrame,
         merged = rules if not known else sinks.upsert_latest(
             spark.read.parquet(tables.rules), rules, REQUEST_KEY, "pos")
         merged.write.mode("overwrite").parquet(f"{staging}/rules_table")
-        spark.read.parquet(f"{staging}/rules_table").write.mode("overwrite").parquet(tables.rules)
+        sinks.replace_from_staging(spark, tables.rules, f"{staging}/rules_table", merged.schema)
 
 
 def publish(spark: SparkSession, rows: DataFrame, rules: DataFrame, tables: Tables, staging: str) -> None:
@@ -390,6 +392,7 @@ def start_running_counts(keyed: DataFrame, keys: Sequence[str], count_col: str,
                 _eq(batch, seeds, keys), "left",
             ).select(*[F.col(f"b.{k}").alias(k) for k in keys],
                      (F.col(f"b.{count_col}") + F.coalesce(F.col("_seed"), F.lit(0))).alias(count_col))
+        sinks.finish_interrupted(spark, table)
         if sinks.table_exists(spark, table):
             old = spark.read.parquet(table)
             merged = sinks.merge(old, totals.select(*old.columns), keys, [count_col])
@@ -397,11 +400,11 @@ def start_running_counts(keyed: DataFrame, keys: Sequence[str], count_col: str,
             merged = totals
             if seeds is not None:
                 merged = merged.unionByName(
-                    seeds.select(*keys, F.col(seeds.columns[-1]).cast("long").alias(count_col))
-                    .join(batch.select(*keys), keys, "left_anti")
+                    seeds.select(*keys, F.col(seeds.columns[-1]).cast("long").alias(count_col)).alias("s")
+                    .join(batch.select(*keys).alias("b"), _eq(batch, seeds, keys), "left_anti")
                 )
         merged.write.mode("overwrite").parquet(f"{staging}/table")
-        spark.read.parquet(f"{staging}/table").write.mode("overwrite").parquet(table)
+        sinks.replace_from_staging(spark, table, f"{staging}/table", merged.schema)
 
     w = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
         .foreachBatch(_staged("counts", work))
