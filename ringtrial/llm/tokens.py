@@ -1,8 +1,10 @@
 """Token ids of whole texts, by a public tokenizer and a cache of words.
 
-Texts are cut at blanks and line ends, and each distinct word is encoded once
-by the tokenizers library, a Latin one piece by piece.  This equals encoding the text at once for
-tokenizers that drop white space and never join words, as ``word_bpe_49k``.
+A text in Latin letters is cut into the tokenizer's pieces at once, and each
+distinct piece is merged once by the tokenizer's model.  Other texts are cut at
+blanks and line ends, and each distinct word is encoded once by the tokenizers
+library.  Both equal encoding the text at once for tokenizers that drop white
+space and never join words, as ``word_bpe_49k``.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -21,32 +24,37 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from ringtrial.llm.tables import slices
 
-CACHED_WORDS = 100_000  # with the pieces about 50 MB in a Python worker; a full cache starts anew
-CACHED_PIECES = 200_000
+CACHED_WORDS = 50_000  # with the pieces about 50 MB in a Python worker; a full cache starts anew
+CACHED_PIECES = 250_000
 END_ID = 1
 
-# How word_bpe_49k cuts a word into pieces before merging, and the words for
+# How word_bpe_49k cuts a word into pieces before merging, and the texts for
 # which lower-casing and this pattern do the same here as in its own library.
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_LATIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-_LATIN_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+_NOT_LATIN = re.compile(r"[^\n -~À-ÖØ-öø-ÿ]")
+_LATIN_PIECE = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^\n a-zß-öø-ÿ0-9]+")
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class PieceIds(dict):
     """Maps a piece of a word to its ids, merged by the tokenizer's model."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.model = tokenizer.model
-        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.merge = tokenizer.model.tokenize
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {code: as_bytes(chr(code))[0][0] for code in range(0xC0, 0x100)}
 
     def __missing__(self, piece: str) -> bytes:
-        letters = piece if piece.isascii() else self.as_bytes(piece)[0][0]
-        ids = self[piece] = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        letters = piece if piece.isascii() else piece.translate(self.letters)
+        ids = self[piece] = pack_ids([t.id for t in self.merge(letters)])
         return ids
 
 
@@ -60,18 +68,16 @@ class WordEncoder(dict):
         self.by_piece = json.dumps(PIECE_PATTERN) in tokenizer_json
 
     def __missing__(self, word: str) -> bytes:
-        if self.by_piece and "<|" not in word and _LATIN_WORD.fullmatch(word):
-            ids = b"".join(map(self.pieces.__getitem__, _LATIN_PIECE.findall(word.lower())))
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
+        ids = self[word] = pack_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
         return ids
 
     def encode(self, text: str) -> bytes:
+        if self.by_piece and "<|" not in text and not _NOT_LATIN.search(text):
+            if len(self.pieces) > CACHED_PIECES:
+                self.pieces.clear()
+            return b"".join(map(self.pieces.__getitem__, _LATIN_PIECE.findall(text.lower())))
         if len(self) > CACHED_WORDS:
             self.clear()
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
