@@ -98,8 +98,8 @@ class TokenFileReader:
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Write the ids of all documents below ``folder`` in ascending ``doc_id`` order; return the list of files.
 
-    The list holds ``part`` (the files' order), ``path``, ``n_docs`` and
-    ``n_tokens``.  Each attempt of a task writes a file of its own and only
+    The list holds ``part`` (the files' order), ``path``, ``n_docs``,
+    ``n_tokens`` and ``start``, the number of ids in the files before.  Each attempt of a task writes a file of its own and only
     finished attempts reach the list, so a repeated task does no harm.  NULL
     ids come first; rows with the same id lie side by side.  An empty table
     gives an empty list.
@@ -125,39 +125,43 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int64()), "path": [path.removeprefix(root + "/")],
                                               "n_docs": pa.array([len(writer.documents)], pa.int64()), "n_tokens": pa.array([tokens], pa.int64())})
 
-    return stage(encoded.mapInArrow(write, "part long, path string, n_docs long, n_tokens long"), "token-file-list")
+    files = stage(encoded.mapInArrow(write, "part long, path string, n_docs long, n_tokens long"), "token-file-list")
+    before = F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    return files.withColumn("start", F.coalesce(before, F.lit(0)))
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
-    """Every document of the listed files: ``part, position, doc_id, n_tokens, ids``, each file read by one task."""
+    """Every document of the listed files, each file read by one task.
+
+    Returns ``part, position, doc_id, start, n_tokens, ids``; ``start`` is the
+    number of ids in all documents before it.
+    """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = open_folder(folder)
         for batch in slices(batches):
-            for part, path in zip(*batch.columns, strict=True):
+            for part, path, start in zip(*batch.columns, strict=True):
                 with fs.open_input_file(f"{root}/{path}") as source:
                     reader = TokenFileReader(source)
+                    sizes = reader.documents["n_tokens"]
+                    starts = start.as_py() + np.cumsum(sizes) - sizes
                     for at in range(0, len(reader.documents), 512):
                         some = reader.documents[at : at + 512]
                         yield pa.RecordBatch.from_pydict({
                             "part": pa.array(np.full(len(some), part.as_py())),
                             "position": pa.array(np.arange(at, at + len(some))),
                             "doc_id": pa.array(some["doc_id"].astype("i8"), mask=some["known"] == 0),
+                            "start": pa.array(starts[at : at + 512]),
                             "n_tokens": pa.array(some["n_tokens"].astype("i8")),
                             "ids": pa.array([reader.ids(i) for i in range(at, at + len(some))], pa.binary()),
                         })
 
-    one_each = files.select("part", "path").repartition(max(1, files.count()))
-    return one_each.mapInArrow(read, "part long, position long, doc_id long, n_tokens long, ids binary")
+    one_each = files.select("part", "path", "start").repartition(max(1, files.count()))
+    return one_each.mapInArrow(read, "part long, position long, doc_id long, start long, n_tokens long, ids binary")
 
 
 def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the ids of ``documents`` as files, read them back, and give each document's place in the whole corpus."""
     folder = run_folder(spark, "token-files")
     files = write_token_files(read_table(spark, tables_dir, "documents"), folder)
-    before = F.coalesce(F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    bases = files.select("part", before.alias("base"))
-    stored = read_token_files(files, folder).select("part", "position", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-    in_file = Window.partitionBy("part").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.col("base") + F.coalesce(F.sum("n_tokens").over(in_file), F.lit(0))
-    return stored.join(bases, "part").select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
+    return read_token_files(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -50,11 +50,17 @@ def test_ids_equal_encoding_at_once_and_survive_files(spark, docs, texts, nothin
     tokenizer = Tokenizer.from_file(tokens.default_tokenizer())
     want = Counter((d, np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], "<u4").tobytes()) for d, t in texts)
     folder = run_folder(spark, "test")
+    encode = tokens.word_encoder(tokenizer.to_str()).encode
+    rng = random.Random(12)
+    for _ in range(2000):
+        text = "".join(rng.choices("abzAZ09 \n'stmdrevl.,!<>|#éÉßÀÖÿ中", weights=[9] * 31 + [1], k=rng.randint(0, 30)))
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
     files = token_files.write_token_files(docs, folder)
     stored = token_files.read_token_files(files, folder).orderBy("part", "position").collect()
     assert Counter((r.doc_id, bytes(r.ids)) for r in stored) == want
     ids = [-1 if r.doc_id is None else r.doc_id for r in stored]
     assert ids == sorted(ids)
+    assert [r.start for r in stored] == [0, *np.cumsum([r.n_tokens for r in stored])[:-1].tolist()]
     assert token_files.read_token_files(token_files.write_token_files(nothing, folder), folder).count() == 0
 
 
