@@ -25,6 +25,7 @@ from ringtrial.llm.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
 MAX_ATOMS = 20  # of a span; an atom is a run of digits or of letters, or one other character
+BLOCK_ATOMS = 2000
 
 _LOCAL = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -125,10 +126,14 @@ class Lattice:
     features: np.ndarray
 
 
-def lattice(text: str) -> Lattice:
-    borders = [m.start() for m in _ATOM.finditer(text)] + [len(text)]
+def atom_borders(text: str) -> list[int]:
+    return [m.start() for m in _ATOM.finditer(text)] + [len(text)]
+
+
+def lattice(text: str, borders: list[int], begin: int = 0, end: int | None = None) -> Lattice:
+    """Candidate spans that start at the atoms from ``begin`` to before ``end``."""
     first, last, features = [], [], []
-    for i, a in enumerate(borders[:-1]):
+    for i, a in enumerate(borders[:-1][begin:end], begin):
         if not (text[a].isalnum() or text[a] in "+("):
             continue
         for j in range(i + 1, min(i + MAX_ATOMS, len(borders) - 1) + 1):
@@ -141,29 +146,37 @@ def lattice(text: str) -> Lattice:
 
 
 def best_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, int]]:
-    """The best segmentation's spans, as (kind, start, end); atoms outside spans score 0."""
-    cells = lattice(text)
-    if not len(cells.first):
+    """The best segmentation's spans, as (kind, start, end); atoms outside spans score 0.
+
+    Features are held for BLOCK_ATOMS starts at a time, so a text that is all
+    digits needs little memory.
+    """
+    borders = atom_borders(text)
+    ending: dict[int, list[tuple[int, float, int]]] = {}
+    for begin in range(0, len(borders) - 1, BLOCK_ATOMS):
+        cells = lattice(text, borders, begin, begin + BLOCK_ATOMS)
+        scores = cells.features @ weights
+        kinds, tops = scores.argmax(axis=1), scores.max(axis=1)
+        for k in np.flatnonzero(tops > 0):
+            ending.setdefault(int(cells.last[k]), []).append((int(cells.first[k]), float(tops[k]), int(kinds[k])))
+    if not ending:
         return []
-    scores = cells.features @ weights
-    kinds, tops = scores.argmax(axis=1), scores.max(axis=1)
-    ending: dict[int, list[int]] = {}
-    for k in np.flatnonzero(tops > 0):
-        ending.setdefault(int(cells.last[k]), []).append(int(k))
-    best, choice = [0.0], [-1]
-    for j in range(1, len(cells.borders)):
-        top, how = best[j - 1], -1
-        for k in ending.get(j, ()):
-            if best[cells.first[k]] + tops[k] > top:
-                top, how = best[cells.first[k]] + tops[k], k
+    best, choice = [0.0], [None]
+    for j in range(1, len(borders)):
+        top, how = best[j - 1], None
+        for i, gain, kind in ending.get(j, ()):
+            if best[i] + gain > top:
+                top, how = best[i] + gain, (i, kind)
         best.append(top)
         choice.append(how)
-    out, j = [], len(cells.borders) - 1
+    out, j = [], len(borders) - 1
     while j > 0:
-        k = choice[j]
-        if k >= 0:
-            out.append((int(kinds[k]), cells.borders[cells.first[k]], cells.borders[j]))
-        j = j - 1 if k < 0 else int(cells.first[k])
+        if choice[j] is None:
+            j -= 1
+        else:
+            i, kind = choice[j]
+            out.append((kind, borders[i], borders[j]))
+            j = i
     return out[::-1]
 
 
@@ -216,7 +229,7 @@ def fit_weights(count: int = 600, steps: int = 60) -> np.ndarray:
     """
     data = []
     for text, entity in examples(count):
-        cells = lattice(text)
+        cells = lattice(text, atom_borders(text))
         gold = np.zeros((len(cells.first), len(KINDS)))
         if entity:
             starts, ends = np.array(cells.borders)[cells.first], np.array(cells.borders)[cells.last]
