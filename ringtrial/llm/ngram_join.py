@@ -85,21 +85,35 @@ def measure_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, node long")
 
 
-def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``node, signature`` for every signature of every document."""
+def signature_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``u, v`` that tie all nodes with a signature in common.
+
+    Nodes that share a signature within a batch of rows hang on the smallest of
+    them at once, and only that one is compared with other batches.  So a
+    signature that much of the corpus shares sends one row per batch to a task.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            nodes, signed = [], []
+            signed = {}
             for data in text_bytes(batch.column(0)):
                 s = shingle_set(data, words)
-                if len(s):
-                    signed.append(minhash_signatures(s, percent))
-                    nodes.append(np.full(len(signed[-1]), fingerprint(s)))
-            if nodes:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(signed).view(np.int64))],
-                                                 ["node", "signature"])
-
-    return docs.select("text").mapInArrow(sign, "node long, signature long")
+                node = fingerprint(s) if len(s) else None
+                if node is not None and node not in signed:
+                    signed[node] = minhash_signatures(s, percent)
+            if signed:
+                ordered = np.array(sorted(signed), np.int64)
+                signature = np.concatenate([signed[n] for n in ordered.tolist()]).view(np.int64)
+                node = np.repeat(ordered, len(signature) // len(ordered))
+                _, first, kind = np.unique(signature, return_index=True, return_inverse=True)
+                near = node[first][kind]
+                # A node that hangs on another is done; its own number spreads such rows over the tasks.
+                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(np.where(near == node, signature, node)), pa.array(near)],
+                                                 ["node", "signature", "near"])
+
+    signed = docs.select("text").mapInArrow(sign, "node long, signature long, near long")
+    leader = F.min("near").over(Window.partitionBy("signature"))
+    linked = signed.withColumn("leader", F.when(F.col("near") == F.col("node"), leader).otherwise(F.col("near")))
+    return linked.where("node != leader").select(F.col("node").alias("u"), F.col("leader").alias("v")).distinct()
 
 
 def tile_links(nodes: list[int], sets: list[np.ndarray], first: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -186,10 +200,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     measured = stage(measure_sets(docs, words), "ngram-sets")
     nodes = stage(measured.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "ngram-nodes")
-    signed = signatures(docs, words, percent)
-    leader = F.min("node").over(Window.partitionBy("signature"))
-    groups = components(signed.select("node", leader.alias("leader")).where("node != leader").distinct()
-                        .select(F.col("node").alias("u"), F.col("leader").alias("v")))
+    groups = components(signature_links(docs, words, percent))
     members = nodes.join(groups.select("node", F.col("component").alias("grp")), "node").where("doc_id is not null")
     linked = components(verified_links(members, docs, words, percent))
     classes = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
