@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtrial.llm.prefilter import flag_candidates
-from ringtrial.llm.repeats import OCCURRENCES, anchored_windows, covered, occurrence_batch, repeated_windows, row_key
+from ringtrial.llm.repeats import OCCURRENCES, Windows, anchored_windows, covered, occurrence_batch, repeated_windows, row_key
 from ringtrial.llm.tables import read_table, slices, stage
 
 RUN_LINES = 3
@@ -39,11 +39,11 @@ def _fingerprints(docs: DataFrame, run_lines: int, long_line_words: int, long_on
                 lines, filled = filled_lines(text or b"")
                 hashes = np.fromiter((xxhash.xxh3_64_intdigest(b" ".join(lines[i].split())) for i in filled), np.uint64, len(filled))
                 if long_only:
-                    at = np.array([k for k, i in enumerate(filled) if len(lines[i].split()) >= long_line_words], np.int32)
-                    found.append((hashes[at].view(np.int64), at, [b"\0" * 6] * len(at)))
+                    at = np.array([k for k, i in enumerate(filled) if len(lines[i].split()) >= long_line_words], np.int64)
+                    found.append(Windows(hashes[at], at, np.ones(len(at), np.int64), hashes[at]))
                 else:
                     found.append(anchored_windows(hashes, run_lines, 1))
-            yield occurrence_batch(batch.column(0).to_pylist(), batch.column(1).to_pylist(), found)
+            yield occurrence_batch(batch.column(0).to_pylist(), batch.column(1).to_pylist(), found, later_only=True)
 
     return docs.select(row_key().alias("row"), "doc_id", "text").mapInArrow(find, OCCURRENCES)
 

@@ -8,6 +8,8 @@ far each match reaches to both sides.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -16,7 +18,18 @@ from pyspark.sql import functions as F
 from ringtrial.llm.wordhash import minima, window_hashes
 
 CODE_BYTES = 6  # of a window's hash; it is only compared under the same 64-bit anchor
-OCCURRENCES = "row long, doc_id long, anchor long, start int, codes binary"
+MASK_BITS = 62  # windows in one entry, so that they fit the bits of a long
+OCCURRENCES = ("row long, doc_id long, anchor long, start int, codes binary, "
+               "open long, known long, shared boolean, spread int")
+
+
+class Windows(NamedTuple):
+    """Windows of one sequence: per entry its anchor, first window and number of windows; and every window's hash."""
+
+    anchors: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    hashes: np.ndarray
 
 
 def row_key():
@@ -24,50 +37,84 @@ def row_key():
     return F.xxhash64("doc_id", "text")
 
 
-def anchored_windows(units: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Anchors of all windows of ``length`` units, the first window of each, and the hashes of its windows.
+def anchored_windows(units: np.ndarray, length: int, gram: int) -> Windows:
+    """All windows of ``length`` units under their anchors.
 
     An anchor is the smallest hash of ``gram`` consecutive units in a window.
     Neighbouring windows with the same anchor form one entry.
     """
-    if len(units) < length:
-        return np.empty(0, np.int64), np.empty(0, np.int32), []
-    grams = window_hashes(units, gram)
+    hashes, grams = window_hashes(units, length), window_hashes(units, gram)
     at = minima(grams, length - gram + 1)
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    packed = window_hashes(units, length).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].tobytes()
-    bounds = [*(first * CODE_BYTES).tolist(), len(packed)]
-    codes = [packed[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    return grams[at[first]].view(np.int64), first.astype(np.int32), codes
+    begin = np.flatnonzero(np.diff(at, prepend=-1))
+    within = np.arange(len(at)) - np.repeat(begin, np.diff(begin, append=len(at)))
+    first = np.flatnonzero(within % MASK_BITS == 0)
+    return Windows(grams[at[first]], first, np.diff(first, append=len(at)), hashes)
 
 
-def occurrence_batch(rows: list, doc_ids: list, found: list) -> pa.RecordBatch:
-    """One batch of OCCURRENCES from the anchored windows of several rows."""
-    counts = [len(a) for a, *_ in found]
+def occurrence_batch(rows: list, doc_ids: list, found: list[Windows], later_only: bool) -> pa.RecordBatch:
+    """One batch of OCCURRENCES from the windows of several rows.
+
+    Repeats within the batch are settled here, as a partial aggregate would:
+    bits of ``known`` stand for windows already known to be repeated, bits of
+    ``open`` for those still to be compared with other batches.  Only the first
+    entry of an anchor has ``spread`` 0 and stands for the batch; the others
+    are free to go to any task.  So a passage that much of the corpus shares
+    sends one entry per batch to the task that compares it.
+    """
+    order = range(len(rows))
+    if later_only:
+        once = {row: i for i, row in enumerate(rows)}
+        order = sorted(once.values(), key=lambda i: (doc_ids[i] is not None, doc_ids[i] or 0, rows[i]))
+    order = [i for i in order if len(found[i].anchors)]
+    entries = [found[i] for i in order]
+    join = lambda parts, kind: np.concatenate([np.empty(0, kind), *parts]).astype(kind)
+    anchors, starts = join((e.anchors for e in entries), np.uint64), join((e.starts for e in entries), np.int32)
+    sizes, hashes = join((e.sizes for e in entries), np.int64), join((e.hashes for e in entries), np.uint64)
+    owner = pa.array(np.repeat(np.array(order, np.int64), [len(e.anchors) for e in entries]))
+    begin = np.cumsum(sizes) - sizes
+
+    first, times = _first_and_times(hashes)
+    bit = np.int64(1) << (np.arange(len(hashes)) - np.repeat(begin, sizes))
+    mask = lambda chosen: np.add.reduceat(np.where(chosen, bit, 0), begin) if len(begin) else begin
+    opened = mask(first)
+    packed = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].tobytes()
+    codes = [packed[a * CODE_BYTES : (a + n) * CODE_BYTES] if o else b""
+             for a, n, o in zip(begin.tolist(), sizes.tolist(), opened.tolist(), strict=True)]
+    leads, shares = _first_and_times(anchors)
     return pa.RecordBatch.from_arrays([
-        pa.array(rows, pa.int64()).take(pa.array(np.repeat(np.arange(len(rows)), counts))),
-        pa.array(doc_ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(rows)), counts))),
-        pa.array(np.concatenate([a for a, *_ in found]) if found else [], pa.int64()),
-        pa.array(np.concatenate([s for _, s, _ in found]) if found else [], pa.int32()),
-        pa.array([c for *_, codes in found for c in codes], pa.binary()),
-    ], ["row", "doc_id", "anchor", "start", "codes"])
+        pa.array(rows, pa.int64()).take(owner), pa.array(doc_ids, pa.int64()).take(owner), pa.array(anchors.view(np.int64)),
+        pa.array(starts), pa.array(codes, pa.binary()), pa.array(opened), pa.array(mask(~first if later_only else times > 1)),
+        pa.array(shares > 1), pa.array(np.where(leads, 0, np.arange(1, len(leads) + 1)).astype(np.int32)),
+    ], ["row", "doc_id", "anchor", "start", "codes", "open", "known", "shared", "spread"])
+
+
+def _first_and_times(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value, whether it is the first of its kind, and how many there are."""
+    _, index, kind, counts = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
+    first = np.zeros(len(values), bool)
+    first[index] = True
+    return first, counts[kind]
 
 
 def repeated_windows(occurrences: DataFrame, later_only: bool) -> DataFrame:
     """Per row the windows that occur elsewhere: ``row, windows`` with an array of (start, mask).
 
-    Bit i of ``mask`` stands for window ``start + i``.  With ``later_only`` the
-    first occurrence, by doc_id, row and position, is left out; an exact copy
-    of the row it lies in counts as the same place.
+    Bit i of ``mask`` stands for window ``start + i``.  With ``later_only`` (here
+    and in ``occurrence_batch``) the first occurrence, by doc_id, row and
+    position, is left out; an exact copy of the row it lies in counts as the
+    same place.
     """
-    shared = occurrences.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-    last = (F.octet_length("codes") / CODE_BYTES).cast("int") - 1
-    each = shared.select("anchor", "row", "doc_id", "start", "codes", F.explode(F.sequence(F.lit(0), last)).alias("i")).select(
-        "anchor", "row", "doc_id", "start", "i", F.substring("codes", F.col("i") * CODE_BYTES + 1, F.lit(CODE_BYTES)).alias("code"))
+    shared = occurrences.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "spread"))).where("n > 1 or shared")
+    to_compare = F.expr(f"filter(sequence(0, {MASK_BITS - 1}), i -> getbit(open, i) = 1)")
+    each = shared.select("anchor", "row", "doc_id", "start", "known", "codes", "spread", F.explode_outer(to_compare).alias("i")).select(
+        "anchor", "row", "doc_id", "start", "known", "i",
+        # Entries with nothing left to compare have no code; their spread takes its place.
+        F.coalesce(F.substring("codes", F.col("i") * CODE_BYTES + 1, F.lit(CODE_BYTES)), F.concat(F.lit("entry "), "spread").cast("binary")).alias("code"))
     same = Window.partitionBy("anchor", "code")
     times = F.rank().over(same.orderBy("doc_id", "row", F.col("start") + F.col("i"))) if later_only else F.count("*").over(same)
-    flagged = each.withColumn("times", times).where("times > 1")
-    masks = flagged.groupBy("anchor", "row", "start").agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask"))
+    flagged = each.withColumn("times", times).where("times > 1 or known != 0")
+    bits = F.expr("known | if(times > 1 and i is not null, shiftleft(1L, i), 0L)")
+    masks = flagged.groupBy("row", "start").agg(F.bit_or(bits).alias("mask")).where("mask != 0")
     return masks.groupBy("row").agg(F.collect_list(F.struct("start", "mask")).alias("windows"))
 
 

@@ -31,7 +31,7 @@ def index_phrases(docs: DataFrame, length: int) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [anchored_windows(word_hashes(t), length, PHRASE_WORDS) for t in text_bytes(batch.column(2))]
-            yield occurrence_batch(batch.column(0).to_pylist(), batch.column(1).to_pylist(), found)
+            yield occurrence_batch(batch.column(0).to_pylist(), batch.column(1).to_pylist(), found, later_only=False)
 
     return docs.select(row_key().alias("row"), "doc_id", "text").mapInArrow(index, OCCURRENCES)
 

@@ -160,14 +160,15 @@ def test_similar_documents_equal_comparing_all_pairs(docs, texts, size, percent)
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
 
 
-def test_repeated_sequences_equal_counting_all_windows(docs, texts, nothing):
+@pytest.mark.parametrize("length", [35, 90])
+def test_repeated_sequences_equal_counting_all_windows(docs, texts, nothing, length):
     words = [WORD.findall(t or "") for _, t in texts]
-    seen = Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))
+    seen = Counter(tuple(w[i : i + length]) for w in words for i in range(len(w) - length + 1))
     want = Counter()
     for (d, _), w in zip(texts, words, strict=True):
-        gone = {i + k for i in range(len(w) - 34) if seen[tuple(w[i : i + 35])] > 1 for k in range(35)}
+        gone = {i + k for i in range(len(w) - length + 1) if seen[tuple(w[i : i + length])] > 1 for k in range(length)}
         want[d, len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)] += 1
-    assert Counter(map(tuple, substring_dedup.remove_repeats(docs).collect())) == want
+    assert Counter(map(tuple, substring_dedup.remove_repeats(docs, length).collect())) == want
     assert substring_dedup.remove_repeats(nothing).count() == 0
 
 
@@ -179,6 +180,30 @@ def test_only_later_line_runs_go(spark):
         [(1, f"x\n{run}\ny"), (2, "z"), (3, "a b\nnew"), (4, long_line), (5, "t"), (5, "t"), (6, None), (None, "")])
 
 
+def test_line_runs_are_found_alike_however_rows_are_spread(spark):
+    rng = random.Random(21)
+    pool = [prose(rng, rng.choice([2, 3, 25])) for _ in range(12)]
+    rows = [(rng.choice([None, *range(60)]), "\n".join(rng.choices([*pool, ""], k=rng.randint(0, 9)))) for _ in range(80)]
+    rows = sorted({(d or -1, t): (d, t) for d, t in rows}.values(), key=lambda r: r[0] or -1)
+    rows = [(i, t) for i, (_, t) in enumerate(rows)]
+
+    seen, want = set(), Counter()
+    for d, text in rows:
+        lines = text.split("\n")
+        filled = [i for i, x in enumerate(lines) if x]
+        gone = set()
+        for k in range(len(filled)):
+            for size in (3, 1):
+                run = tuple(lines[i] for i in filled[k : k + size])
+                if len(run) == size and (size > 1 or len(run[0].split()) >= 20):
+                    gone |= set(filled[k : k + size]) if run in seen else set()
+                    seen.add(run)
+        want[d, "\n".join(x for i, x in enumerate(lines) if i not in gone)] += 1
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 7):
+        assert Counter((r.doc_id, r.text) for r in line_dedup.drop_repeated_lines(table.repartition(parts)).collect()) == want
+
+
 def test_leaks_are_found_inside_long_documents_only_if_there(spark, docs, nothing):
     rng = random.Random(8)
     items = [(i, prose(rng, n)) for i, n in enumerate([4, 12, 30, 200])]
@@ -212,3 +237,5 @@ def test_personal_data_in_usual_and_unusual_spellings():
     assert ("phone", "+1 555 123 4567", True) in found and ("phone", "(555) 123-4567", False) in found
     assert not any("2024" in t or "256" in t for _, t, _ in found)
     assert pii.personal_spans("", weights) == []
+    blocks = pii.BLOCK_ATOMS // 4 * "7 x " + "call (555) 123-4567 " + pii.BLOCK_ATOMS // 4 * "7 x "
+    assert [blocks[a:b] for _, a, b in pii.best_spans(blocks, weights)] == ["(555) 123-4567"]
