@@ -20,7 +20,7 @@ from ringtrial.llm.wordhash import minima, window_hashes
 CODE_BYTES = 6  # of a window's hash; it is only compared under the same 64-bit anchor
 MASK_BITS = 62  # windows in one entry, so that they fit the bits of a long
 OCCURRENCES = ("row long, doc_id long, anchor long, start int, codes binary, "
-               "open long, known long, shared boolean, spread int")
+               "open long, known long, spread int")
 
 
 class Windows(NamedTuple):
@@ -56,10 +56,10 @@ def occurrence_batch(rows: list, doc_ids: list, found: list[Windows], later_only
 
     Repeats within the batch are settled here, as a partial aggregate would:
     bits of ``known`` stand for windows already known to be repeated, bits of
-    ``open`` for those still to be compared with other batches.  Only the first
-    entry of an anchor has ``spread`` 0 and stands for the batch; the others
-    are free to go to any task.  So a passage that much of the corpus shares
-    sends one entry per batch to the task that compares it.
+    ``open`` for those still to be compared with other batches.  Entries with
+    nothing to compare carry no codes, and a ``spread`` other than 0 frees them
+    to go to any task.  So of a text that much of the corpus shares, one copy
+    per batch goes to the tasks that compare it.
     """
     order = range(len(rows))
     if later_only:
@@ -80,12 +80,12 @@ def occurrence_batch(rows: list, doc_ids: list, found: list[Windows], later_only
     packed = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].tobytes()
     codes = [packed[a * CODE_BYTES : (a + n) * CODE_BYTES] if o else b""
              for a, n, o in zip(begin.tolist(), sizes.tolist(), opened.tolist(), strict=True)]
-    leads, shares = _first_and_times(anchors)
+    free = np.where(opened == 0, np.arange(1, len(opened) + 1), 0).astype(np.int32)
     return pa.RecordBatch.from_arrays([
         pa.array(rows, pa.int64()).take(owner), pa.array(doc_ids, pa.int64()).take(owner), pa.array(anchors.view(np.int64)),
         pa.array(starts), pa.array(codes, pa.binary()), pa.array(opened), pa.array(mask(~first if later_only else times > 1)),
-        pa.array(shares > 1), pa.array(np.where(leads, 0, np.arange(1, len(leads) + 1)).astype(np.int32)),
-    ], ["row", "doc_id", "anchor", "start", "codes", "open", "known", "shared", "spread"])
+        pa.array(free),
+    ], ["row", "doc_id", "anchor", "start", "codes", "open", "known", "spread"])
 
 
 def _first_and_times(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,17 +104,17 @@ def repeated_windows(occurrences: DataFrame, later_only: bool) -> DataFrame:
     position, is left out; an exact copy of the row it lies in counts as the
     same place.
     """
-    shared = occurrences.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "spread"))).where("n > 1 or shared")
+    # All steps up to the masks keep to one partitioning, by anchor and spread.
+    place = ["anchor", "spread"]
+    shared = occurrences.withColumn("n", F.count("*").over(Window.partitionBy(*place))).where("n > 1 or known != 0")
     to_compare = F.expr(f"filter(sequence(0, {MASK_BITS - 1}), i -> getbit(open, i) = 1)")
-    each = shared.select("anchor", "row", "doc_id", "start", "known", "codes", "spread", F.explode_outer(to_compare).alias("i")).select(
-        "anchor", "row", "doc_id", "start", "known", "i",
-        # Entries with nothing left to compare have no code; their spread takes its place.
-        F.coalesce(F.substring("codes", F.col("i") * CODE_BYTES + 1, F.lit(CODE_BYTES)), F.concat(F.lit("entry "), "spread").cast("binary")).alias("code"))
-    same = Window.partitionBy("anchor", "code")
+    each = shared.select(*place, "row", "doc_id", "start", "known", "codes", F.explode_outer(to_compare).alias("i")).select(
+        *place, "row", "doc_id", "start", "known", "i", F.substring("codes", F.col("i") * CODE_BYTES + 1, F.lit(CODE_BYTES)).alias("code"))
+    same = Window.partitionBy(*place, "code")
     times = F.rank().over(same.orderBy("doc_id", "row", F.col("start") + F.col("i"))) if later_only else F.count("*").over(same)
     flagged = each.withColumn("times", times).where("times > 1 or known != 0")
     bits = F.expr("known | if(times > 1 and i is not null, shiftleft(1L, i), 0L)")
-    masks = flagged.groupBy("row", "start").agg(F.bit_or(bits).alias("mask")).where("mask != 0")
+    masks = flagged.groupBy(*place, "row", "start").agg(F.bit_or(bits).alias("mask"))
     return masks.groupBy("row").agg(F.collect_list(F.struct("start", "mask")).alias("windows"))
 
 
