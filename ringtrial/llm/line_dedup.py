@@ -2,9 +2,9 @@
 
 Line hashes are winnowed: the smallest hash of every few consecutive lines is a
 fingerprint that any repeated run must share.  Matching positions are extended
-both ways, and of each repeated run only the first occurrence stays.  A single
-line repeats in its own right if it is long; short ones (headings, answers,
-closing words) only as part of a run.
+both ways, and of each repeated run only the first occurrence stays.  A line of
+a few words (a page's header or footer) is a run by itself; shorter ones
+(answers, closing words) go only with their neighbours.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from ringtrial.llm.repeats import OCCURRENCES, Windows, anchored_windows, covere
 from ringtrial.llm.tables import read_table, slices, stage
 
 RUN_LINES = 3
-LONG_LINE_WORDS = 20
+LONG_LINE_WORDS = 5
 
 
 def filled_lines(text: bytes) -> tuple[list[bytes], list[int]]:
@@ -31,18 +31,27 @@ def filled_lines(text: bytes) -> tuple[list[bytes], list[int]]:
     return lines, [i for i, line in enumerate(lines) if line.strip()]
 
 
+def _with_short_lines(runs: Windows, is_long: np.ndarray, run_lines: int) -> Windows:
+    """The entries that reach a short line; where all lines are long, each is compared by itself."""
+    short = np.concatenate([[0], np.cumsum(~is_long)])
+    kept = short[runs.starts + runs.sizes + run_lines - 1] > short[runs.starts]
+    return Windows(runs.anchors[kept], runs.starts[kept], runs.sizes[kept], runs.hashes[np.repeat(kept, runs.sizes)])
+
+
 def _fingerprints(docs: DataFrame, run_lines: int, long_line_words: int, long_only: bool) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = []
             for text in batch.column(2).cast(pa.binary()).to_pylist():
                 lines, filled = filled_lines(text or b"")
-                hashes = np.fromiter((xxhash.xxh3_64_intdigest(b" ".join(lines[i].split())) for i in filled), np.uint64, len(filled))
+                words = [lines[i].split() for i in filled]
+                hashes = np.fromiter((xxhash.xxh3_64_intdigest(b" ".join(w)) for w in words), np.uint64, len(words))
+                is_long = np.fromiter((len(w) >= long_line_words for w in words), bool, len(words))
                 if long_only:
-                    at = np.array([k for k, i in enumerate(filled) if len(lines[i].split()) >= long_line_words], np.int64)
+                    at = np.flatnonzero(is_long)
                     found.append(Windows(hashes[at], at, np.ones(len(at), np.int64), hashes[at]))
                 else:
-                    found.append(anchored_windows(hashes, run_lines, 1))
+                    found.append(_with_short_lines(anchored_windows(hashes, run_lines, 1), is_long, run_lines))
             yield occurrence_batch(batch.column(0).to_pylist(), batch.column(1).to_pylist(), found, later_only=True)
 
     return docs.select(row_key().alias("row"), "doc_id", "text").mapInArrow(find, OCCURRENCES)

@@ -182,7 +182,7 @@ def test_only_later_line_runs_go(spark):
 
 def test_line_runs_are_found_alike_however_rows_are_spread(spark):
     rng = random.Random(21)
-    pool = [prose(rng, rng.choice([2, 3, 25])) for _ in range(12)]
+    pool = [prose(rng, rng.choice([2, 4, 5, 25])) for _ in range(12)]
     rows = [(rng.choice([None, *range(60)]), "\n".join(rng.choices([*pool, ""], k=rng.randint(0, 9)))) for _ in range(80)]
     rows = sorted({(d or -1, t): (d, t) for d, t in rows}.values(), key=lambda r: r[0] or -1)
     rows = [(i, t) for i, (_, t) in enumerate(rows)]
@@ -195,7 +195,7 @@ def test_line_runs_are_found_alike_however_rows_are_spread(spark):
         for k in range(len(filled)):
             for size in (3, 1):
                 run = tuple(lines[i] for i in filled[k : k + size])
-                if len(run) == size and (size > 1 or len(run[0].split()) >= 20):
+                if len(run) == size and (size > 1 or len(run[0].split()) >= 5):
                     gone |= set(filled[k : k + size]) if run in seen else set()
                     seen.add(run)
         want[d, "\n".join(x for i, x in enumerate(lines) if i not in gone)] += 1
@@ -208,6 +208,14 @@ def test_leaks_are_found_inside_long_documents_only_if_there(spark, docs, nothin
     rng = random.Random(8)
     items = [(i, prose(rng, n)) for i, n in enumerate([4, 12, 30, 200])]
     rows = [(i, f"{prose(rng, 900)} {t.replace("a", "A").replace("é", "É") if i == 2 else t}. {prose(rng, 900)}") for i, t in items] + [(9, None), (10, items[2][1][:60])]
+def test_a_shared_footer_goes_from_all_but_the_first_document(spark):
+    # Made-up pages.
+    footer = "Visit our shop for more offers like this"
+    rows = [(i, f"text {i}\nThank you\n{footer}") for i in range(4)]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == {0: rows[0][1], **{i: f"text {i}\nThank you" for i in range(1, 4)}}
+
+
     found = decontamination.with_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
                                        spark.createDataFrame([*items, (7, None)], "item_id long, text string"), "found").collect()
     assert {r.doc_id: [x.item_id for x in r.found] for r in found} == {0: [], 1: [1], 2: [2], 3: [3], 9: [], 10: []}
