@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from ringtrial.llm.components import components
 from ringtrial.llm.prefilter import flag_candidates
-from ringtrial.llm.tables import free_name, read_table, slices, stage
+from ringtrial.llm.repeats import row_key
+from ringtrial.llm.tables import read_table, slices, stage
 from ringtrial.llm.wordhash import mix, text_bytes, window_hashes, word_hashes
 
 TILE_SHINGLES = 1_000_000  # 8 MB of hashes per tile, unless one document has more
@@ -71,18 +72,18 @@ def minhash_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def measure_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, node``: each document's set size and fingerprint (NULL for a text without words)."""
+    """``row, doc_id, n_shingles, node``: each document's key, set size and fingerprint (NULL for a text without words)."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sizes, nodes = [], []
-            for data in text_bytes(batch.column(1)):
+            for data in text_bytes(batch.column(2)):
                 s = shingle_set(data, words)
                 sizes.append(len(s))
                 nodes.append(fingerprint(s) if len(s) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
-                                             ["doc_id", "n_shingles", "node"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
+                                             ["row", "doc_id", "n_shingles", "node"])
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, node long")
+    return docs.select(row_key().alias("row"), "doc_id", "text").mapInArrow(measure, "row long, doc_id long, n_shingles long, node long")
 
 
 def signature_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -159,9 +160,10 @@ def tile_links(nodes: list[int], sets: list[np.ndarray], first: np.ndarray, perc
 def verified_links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Exactly checked links ``u, v`` within candidate groups.
 
-    ``members`` holds ``grp, node, doc_id, n_shingles``.  Groups are cut by
-    size into tiles of bounded content, and two tiles meet only if the
-    smallest set of one can link with the largest of the other.
+    ``members`` holds ``grp, node, row, n_shingles``, with the key of a row
+    that has the node's text.  Groups are cut by size into tiles of bounded
+    content, and two tiles meet only if the smallest set of one can link with
+    the largest of the other.
     """
     by_size = Window.partitionBy("grp").orderBy("n_shingles", "node").rowsBetween(Window.unboundedPreceding, 0)
     tiled = stage(members.withColumn("tile", F.floor(F.sum("n_shingles").over(by_size) / TILE_SHINGLES)), "ngram-tiles")
@@ -171,56 +173,67 @@ def verified_links(members: DataFrame, docs: DataFrame, words: int, percent: int
                    & (F.col("b.low") * percent <= F.col("a.high") * 100))
     pairs = meets.select("a.grp", F.col("a.tile").alias("t1"), F.col("b.tile").alias("t2"))
     sides = pairs.select("grp", "t1", "t2", F.explode(F.array_distinct(F.array("t1", "t2"))).alias("tile"))
-    texts = flag_candidates(docs.select("doc_id", "text"), F.col("doc_id"), tiled.select("doc_id"), "wanted").where("wanted")
-    work = tiled.join(texts, "doc_id").join(sides, ["grp", "tile"])
+    wanted = flag_candidates(docs.select(row_key().alias("row"), "text"), F.col("row"), tiled.select("row"), "wanted").where("wanted")
+    texts = wanted.select("row", "text").dropDuplicates(["row"])
+    work = tiled.join(texts, "row").join(sides, ["grp", "tile"])
 
     def link(table: pa.Table) -> pa.Table:
-        sets = {}  # a repeated doc_id may bring other texts along; the fingerprint tells which is meant
-        for node, tile, t1, data in zip(table["node"].to_pylist(), table["tile"].to_pylist(), table["t1"].to_pylist(),
-                                        text_bytes(table["text"].combine_chunks()), strict=True):
-            s = shingle_set(data, words)
-            if len(s) and fingerprint(s) == node:
-                sets[node] = s, tile == t1
-        first = np.array([x for _, x in sets.values()], bool)
-        found = tile_links(list(sets), [s for s, _ in sets.values()], first, percent) if len(sets) > 1 else []
+        sets = [shingle_set(data, words) for data in text_bytes(table["text"].combine_chunks())]
+        first = np.array(table["tile"]) == np.array(table["t1"])
+        found = tile_links(table["node"].to_pylist(), sets, first, percent) if len(sets) > 1 else []
         return pa.table({"u": pa.array([u for u, _ in found], pa.int64()), "v": pa.array([v for _, v in found], pa.int64())})
 
     return work.select("grp", "t1", "t2", "tile", "node", "text").groupBy("grp", "t1", "t2").applyInArrow(link, "u long, v long")
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Every row's class of linked documents: ``doc_id, n_shingles, component_id``.
+def document_classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every row's class of linked documents: ``row, doc_id, n_shingles, best``.
 
-    Documents link when 100 * |A & B| >= percent * |A | B| over sets of
-    distinct ``words``-word shingles, A-Z lower-cased.  ``component_id`` is the
-    smallest ``doc_id`` reachable by links.  A text with fewer words is one
-    shingle; one without words links with nothing and is its own class.  Rows
-    with a NULL ``doc_id`` link nothing unless an equal text has an id.
+    ``best`` is the class's first row, as a struct of ``no_id, doc_id, row``:
+    that with the smallest ``doc_id``, or one without an id if none has one.
+    It is NULL for a text without words.
     """
     measured = stage(measure_sets(docs, words), "ngram-sets")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     nodes = stage(measured.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "ngram-nodes")
+        F.min(place).alias("best"), F.first("n_shingles").alias("n_shingles")), "ngram-nodes")
     groups = components(signature_links(docs, words, percent))
-    members = nodes.join(groups.select("node", F.col("component").alias("grp")), "node").where("doc_id is not null")
+    members = nodes.select("node", "best.row", "n_shingles").join(groups.select("node", F.col("component").alias("grp")), "node")
     linked = components(verified_links(members, docs, words, percent))
-    classes = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    named = classes.select("node", F.min("doc_id").over(Window.partitionBy("component")).alias("component_id"))
-    return measured.join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    classes = nodes.select("node", "best").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = classes.select("node", F.min("best").over(Window.partitionBy("component")).alias("best"))
+    return measured.join(named, "node", "left").select("row", "doc_id", "n_shingles", "best")
+
+
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Every row's class of linked documents: ``doc_id, n_shingles, component_id``.
+
+    Documents link when 100 * |A & B| >= percent * |A | B| over sets of
+    distinct ``words``-word shingles, A-Z lower-cased.  ``component_id`` is the
+    smallest ``doc_id`` reachable by links, NULL if no document there has one.
+    A text with fewer words is one shingle; one without words links with
+    nothing and is its own class.
+    """
+    return document_classes(docs, words, percent).select(
+        "doc_id", "n_shingles", F.coalesce("best.doc_id", "doc_id").alias("component_id"))
 
 
 def one_per_class(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each class of linked documents: that with the smallest ``doc_id``.
+    """``docs`` with exactly one row of each class of linked documents: one with the smallest ``doc_id``.
 
-    Rows without words, or without an id, link nothing and all stay, as do
-    rows that share the class's smallest id.
+    Of a class without ids one row stays too, and of rows with the same id and
+    text one.  Rows without words link nothing and all stay.
     """
-    classes = similar_documents(docs, words, percent)
-    gone = stage(classes.where("component_id != doc_id").select(F.col("doc_id").alias("_gone")).distinct(), "near-copies")
-    name = free_name(docs, "flagged")
-    flagged = flag_candidates(docs, F.col("doc_id"), gone, name)
-    kept = flagged.where(name).join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
-    return flagged.where(~F.col(name)).union(kept).drop(name)
+    classes = document_classes(docs, words, percent).where("best is not null")
+    surplus = stage(classes.groupBy(F.col("row").alias("_row")).agg(
+        F.max(F.col("row") != F.col("best.row")).alias("gone"), F.count("*").alias("times")).where("gone or times > 1"), "near-copies")
+    rows = docs.select(row_key().alias("_row"), F.col("text").rlike(r"[^\x20\x09-\x0D]").alias("_filled"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"))
+    flagged = flag_candidates(rows, F.col("_row"), surplus.select("_row"), "_flag").withColumn("_flag", F.expr("_flag and coalesce(_filled, false)"))
+    # Equal rows become one before the shuffle, so that many of them do not meet in one task.
+    single = flagged.where("_flag").select("_row", "_doc").dropDuplicates(["_row"])
+    kept = single.join(surplus.where("gone").select("_row"), "_row", "left_anti")
+    return flagged.where("not _flag").select("_doc").union(kept.select("_doc")).select("_doc.*")
 
 
 def shingle_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

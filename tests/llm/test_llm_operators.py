@@ -160,6 +160,20 @@ def test_similar_documents_equal_comparing_all_pairs(docs, texts, size, percent)
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    rng = random.Random(31)
+    words, other, new = (prose(rng, n).split() for n in (104, 40, 16))
+    middle, left, right = " ".join(words), " ".join([*new[:8], *words[8:]]), " ".join([*words[:-8], *new[8:]])
+    # Only the text without an id is similar to both others.
+    rows = [(7, left), (None, middle), (8, right), (7, left), (7, right), *[(None, " ".join(other))] * 3, (9, "alone"), (None, ""), (None, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    classes = ngram_join.similar_documents(table).where("n_shingles = 100").collect()
+    assert [r.component_id for r in classes] == [7] * 5
+    kept = Counter((r.doc_id, r.text) for r in ngram_join.one_per_class(table).collect())
+    first = kept.keys() & {(7, left), (7, right)}
+    assert len(first) == 1 and kept == Counter([*first, (None, " ".join(other)), (9, "alone"), (None, ""), (None, "")])
+
+
 @pytest.mark.parametrize("length", [35, 90])
 def test_repeated_sequences_equal_counting_all_windows(docs, texts, nothing, length):
     words = [WORD.findall(t or "") for _, t in texts]
