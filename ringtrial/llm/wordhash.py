@@ -41,11 +41,17 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _slices(data: np.ndarray) -> Iterator[np.ndarray]:
-    """Cut ``data`` at white space into slices of at most SLICE_BYTES; a longer word is cut at that length."""
+    """Cut ``data`` after white space into slices of at most SLICE_BYTES; a longer word is a slice of its own."""
     at = 0
     while len(data) - at > SLICE_BYTES:
-        blanks = np.flatnonzero(BLANK[data[at : at + SLICE_BYTES]])
-        end = at + int(blanks[-1]) + 1 if len(blanks) else at + SLICE_BYTES
+        end = at + SLICE_BYTES
+        blanks = np.flatnonzero(BLANK[data[at:end]])
+        if len(blanks):
+            end = at + int(blanks[-1]) + 1
+        else:
+            while end < len(data) and not len(blanks := np.flatnonzero(BLANK[data[end : end + SLICE_BYTES]])):
+                end += SLICE_BYTES
+            end = end + int(blanks[0]) if len(blanks) else len(data)
         yield data[at:end]
         at = end
     yield data[at:]
@@ -59,9 +65,18 @@ def _hash_slice(data: np.ndarray) -> np.ndarray:
     return mix((total[ends] - total[starts]) * _INVERSE[starts] + (ends - starts).astype(np.uint64))
 
 
+def _hash_long_word(data: np.ndarray) -> np.ndarray:
+    """The hash of one word of any length, as _hash_slice would give it."""
+    total = len(data)
+    for at in range(0, len(data), SLICE_BYTES):
+        part = data[at : at + SLICE_BYTES]
+        total += int((_BYTE_VALUE[part] * _POWER[: len(part)]).sum(dtype=np.uint64)) * pow(_BASE, at, 2**64)
+    return mix(np.array([total % 2**64], np.uint64))
+
+
 def word_hashes(data: np.ndarray, lower: bool = False) -> np.ndarray:
     """One 64-bit hash per word of a text's bytes, in order; ``lower`` treats A-Z as a-z."""
-    parts = [_hash_slice(_LOWER[s] if lower else s) for s in _slices(data)]
+    parts = [(_hash_slice if len(s) <= SLICE_BYTES else _hash_long_word)(_LOWER[s] if lower else s) for s in _slices(data)]
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 

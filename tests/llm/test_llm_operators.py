@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ringtrial.llm import chat, decontamination, host_rules, line_dedup, ngram_join, packing, pii, preference, substring_dedup, token_files, tokens
+from ringtrial.llm import chat, decontamination, host_rules, line_dedup, ngram_join, packing, pii, preference, substring_dedup, token_files, tokens, wordhash
 from ringtrial.session import run_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -186,6 +186,20 @@ def test_repeated_sequences_equal_counting_all_windows(docs, texts, nothing, len
     assert substring_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_a_word_of_any_length_counts_as_one(spark):
+    rng = random.Random(41)
+    passage = prose(rng, 40)
+    # A made-up word that looks like base64 data.
+    rows = [(1, f"start {'QUJD' * 600_000} {passage}"), (2, f"{prose(rng, 9)} {passage}"), (3, "x" * wordhash.SLICE_BYTES)]
+    for _, text in rows:
+        data = np.frombuffer(text.encode(), np.uint8)
+        each = [wordhash.word_hashes(np.frombuffer(w.encode(), np.uint8)) for w in text.split()]
+        assert wordhash.word_hashes(data).tolist() == np.concatenate(each).tolist() and len(wordhash.word_hashes(data)) == len(text.split())
+    assert wordhash.word_hashes(np.frombuffer(f"a {rows[2][1]} b".encode(), np.uint8))[1] == wordhash.word_hashes(data)[0]
+    got = {r.doc_id: r.text for r in substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {d: t.removesuffix(f" {passage}") for d, t in rows}
+
+
 def test_only_later_line_runs_go(spark):
     run, long_line = "a b\nc d\ne f", " ".join(f"w{i}" for i in range(25))
     rows = [(1, f"x\n{run}\ny"), (2, f"{run}\nz"), (3, "a b\nnew"), (4, long_line), (5, f"t\n{long_line}"), (5, f"t\n{long_line}"), (6, None), (None, "")]
@@ -194,6 +208,14 @@ def test_only_later_line_runs_go(spark):
         [(1, f"x\n{run}\ny"), (2, "z"), (3, "a b\nnew"), (4, long_line), (5, "t"), (5, "t"), (6, None), (None, "")])
 
 
+def test_a_shared_footer_goes_from_all_but_the_first_document(spark):
+    # Made-up pages.
+    footer = "Visit our shop for more offers like this"
+    rows = [(i, f"text {i}\nThank you\n{footer}") for i in range(4)]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == {0: rows[0][1], **{i: f"text {i}\nThank you" for i in range(1, 4)}}
+
+
 def test_line_runs_are_found_alike_however_rows_are_spread(spark):
     rng = random.Random(21)
     pool = [prose(rng, rng.choice([2, 4, 5, 25])) for _ in range(12)]
@@ -222,14 +244,6 @@ def test_leaks_are_found_inside_long_documents_only_if_there(spark, docs, nothin
     rng = random.Random(8)
     items = [(i, prose(rng, n)) for i, n in enumerate([4, 12, 30, 200])]
     rows = [(i, f"{prose(rng, 900)} {t.replace("a", "A").replace("é", "É") if i == 2 else t}. {prose(rng, 900)}") for i, t in items] + [(9, None), (10, items[2][1][:60])]
-def test_a_shared_footer_goes_from_all_but_the_first_document(spark):
-    # Made-up pages.
-    footer = "Visit our shop for more offers like this"
-    rows = [(i, f"text {i}\nThank you\n{footer}") for i in range(4)]
-    out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r.doc_id: r.text for r in out.collect()} == {0: rows[0][1], **{i: f"text {i}\nThank you" for i in range(1, 4)}}
-
-
     found = decontamination.with_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
                                        spark.createDataFrame([*items, (7, None)], "item_id long, text string"), "found").collect()
     assert {r.doc_id: [x.item_id for x in r.found] for r in found} == {0: [], 1: [1], 2: [2], 3: [3], 9: [], 10: []}
