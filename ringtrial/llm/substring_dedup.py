@@ -1,12 +1,11 @@
 """Removing word sequences that occur more than once in a corpus.
 
-Documents are parsed against the whole corpus as reference, in the manner of
-relative Lempel-Ziv: a document is a chain of factors copied from elsewhere and
-of words found nowhere else.  The reference is indexed by anchor phrases and
-spread over blocks by anchor, so a factor is looked up only in blocks that hold
-its phrase.  Between anchors a factor goes on as long as each window of the
-minimum length is found there; at its ends the windows are checked one by one,
-so a factor ends exactly where the repetition does.
+Every window of the minimum length is hashed and counted over the whole corpus;
+a word goes if it lies in a window that occurs twice.  Windows are shuffled
+under winnowed anchor phrases: equal windows have equal anchors, so each is
+compared only with others of its phrase.  This finds the words that a greedy
+parse into copied factors of at least that length would, without comparing
+every document with every other, which is quadratic.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ PHRASE_WORDS = 8
 
 
 def index_phrases(docs: DataFrame, length: int) -> DataFrame:
-    """The reference index: every anchor phrase with its windows of ``length`` words."""
+    """Every anchor phrase with its windows of ``length`` words."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [anchored_windows(word_hashes(t), length, PHRASE_WORDS) for t in text_bytes(batch.column(2))]
@@ -37,14 +36,14 @@ def index_phrases(docs: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
-    """``doc_id, n_words, n_removed, text``: each text without the words of factors of at least ``length`` words.
+    """``doc_id, n_words, n_removed, text``: each text without repeated sequences of at least ``length`` words.
 
     All occurrences go, the first too, in one document or in several.  Kept
     words are joined by one blank.  A NULL text has no words; exact copies of a
     row repeat each other.
     """
-    factors = repeated_windows(index_phrases(docs, length), later_only=False)
-    rows = docs.select(row_key().alias("row"), "doc_id", "text").join(factors, "row", "left")
+    repeated = repeated_windows(index_phrases(docs, length), later_only=False)
+    rows = docs.select(row_key().alias("row"), "doc_id", "text").join(repeated, "row", "left")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
