@@ -28,7 +28,9 @@ TOP_TERMS = 200
 UNIT = 10**9
 HELD_TERMS = 300_000  # distinct terms that a task counts before it hands them on
 RANGE_TERMS = 100_000  # on average, and at most per range of the vocabulary
-CELLS = 4_000_000  # of a table of sources by terms held at a time
+CELLS = 4_000_000  # counts of a term in a source that a task holds at a time
+HELD_BYTES = 8_000_000  # of text that a task splits at a time
+COUNT_BITS = 40
 
 
 def _named(docs: DataFrame) -> DataFrame:
@@ -68,75 +70,147 @@ def vocabulary_ranges(terms: DataFrame) -> DataFrame:
     return stage(spread.select(F.spark_partition_id().alias("range"), "lang", "term", "documents"), "divergence-ranges")
 
 
-def words_by_source(docs: DataFrame, starts: list[tuple[str, bytes, int, bool]]) -> DataFrame:
-    """``range, lang, source, term, n``: how often each task's texts hold a term, for ranges that keep any.
+def _words(texts: list[bytes | None], sources: np.ndarray, langs: list[str]) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per language its distinct terms, and for each term and source that meet: the term's number, the source, and how often."""
+    for lang in dict.fromkeys(langs):
+        terms, owners, sizes = [], [], []
+        for text, source, of in zip(texts, sources.tolist(), langs, strict=True):
+            if of == lang:
+                before = len(terms)
+                for part in term_lists(text, WORDS):
+                    terms += part
+                owners.append(source)
+                sizes.append(len(terms) - before)
+        coded = pa.array(terms, pa.binary()).dictionary_encode()
+        pairs, times = np.unique(coded.indices.to_numpy().astype(np.int64) << 32 | np.repeat(np.array(owners, np.int64), sizes), return_counts=True)
+        yield lang, coded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, times
+
+
+def words_by_source(docs: DataFrame, starts: list[tuple[str, bytes, int, bool]], numbers: dict[str, int]) -> DataFrame:
+    """``range, lang, term, uses``: how often a task's texts hold a term, by source, for ranges that keep any.
 
     ``starts`` lists each range's first language and term, its number, and
-    whether the vocabulary has terms in it.
+    whether the vocabulary has terms in it.  One of the ``uses`` is the
+    source's number times 2**COUNT_BITS, plus the count.
     """
-    firsts = [(lang, term) for lang, term, *_ in starts]
+    def ranges_of(lang: str) -> tuple[list[bytes], list[int]]:
+        """First terms and numbers of the ranges that a language lies in; -1 for one without vocabulary."""
+        earlier = [(b"", number, used) for of, _, number, used in starts if of < lang][-1:]
+        own = [*earlier, *((term, number, used) for of, term, number, used in starts if of == lang)]
+        return [term for term, *_ in own], [number if used else -1 for _, number, used in own]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, held = defaultdict(Counter), 0
+        held, size = [], 0
         for batch in slices(batches):
-            for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).cast(pa.binary()), strict=True):
-                counts = found[lang, source]
-                held -= len(counts)
-                for part in term_lists(text.as_py(), WORDS):
-                    counts.update(part)
-                held += len(counts)
-            if held > HELD_TERMS:
-                yield from rows(found)
-                found, held = defaultdict(Counter), 0
-        yield from rows(found)
+            held.append(batch)
+            size += batch.column(2).nbytes
+            if size > HELD_BYTES:
+                yield from rows(held)
+                held, size = [], 0
+        if held:
+            yield from rows(held)
+
+    def rows(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        sources = np.array([numbers[s] for s in table["source"].to_pylist()], np.int64)
+        for lang, terms, at, source, times in _words(table["text"].cast(pa.binary()).to_pylist(), sources, table["lang"].to_pylist()):
+            if not len(terms):
+                continue
+            firsts, places = ranges_of(lang)
+            place = np.array([places[bisect_right(firsts, t) - 1] for t in terms.to_pylist()], np.int32)
+            ends = np.searchsorted(at, np.arange(len(terms) + 1))
+            uses = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(source << COUNT_BITS | times))
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array([lang] * len(terms), pa.string()), terms, uses],
+                                             ["range", "lang", "term", "uses"]).filter(pa.array(place >= 0))
+
+    return docs.select("lang", "source", "text").mapInArrow(count, "range int, lang string, term binary, uses array<long>")
+
+
+class Recount:
+    """The occurrences of one range's vocabulary, by source."""
+
+    def __init__(self, number: int):
+        self.number, self.kept, self.machines = number, defaultdict(list), {}
+        self.codes, self.counts, self.held = [], [], 0
+
+    def add(self, langs: list[str], terms: list[bytes], uses: pa.ListArray) -> None:
+        """Stream terms with their uses through the transducers."""
+        if not self.machines:
+            first = 0
+            for lang, kept in sorted(self.kept.items()):
+                self.machines[lang] = Transducer(sorted(kept)), first
+                first += len(kept)
+        ordinals = np.full(len(terms), -1, np.int64)
+        for i, (lang, term) in enumerate(zip(langs, terms, strict=True)):
+            machine, first = self.machines.get(lang, (None, 0))
+            ordinal = machine and machine.ordinal(term)
+            if ordinal is not None:
+                ordinals[i] = first + ordinal
+        each, packed = np.repeat(ordinals, np.diff(uses.offsets.to_numpy())), uses.flatten().to_numpy()
+        known = each >= 0
+        self.codes.append(each[known] << 32 | packed[known] >> COUNT_BITS)
+        self.counts.append(packed[known] & (1 << COUNT_BITS) - 1)
+        self.held += int(known.sum())
+        if self.held > CELLS:
+            self.sum_up()
+
+    def sum_up(self) -> tuple[np.ndarray, np.ndarray]:
+        """Term and source in one number, and the count of each."""
+        codes, at = np.unique(np.concatenate([np.empty(0, np.int64), *self.codes]), return_inverse=True)
+        counts = np.zeros(len(codes), np.int64)
+        np.add.at(counts, at, np.concatenate([np.empty(0, np.int64), *self.counts]))
+        self.codes, self.counts, self.held = [codes], [counts], 0
+        return codes, counts
+
+    def rows(self) -> pa.RecordBatch:
+        codes, counts = self.sum_up()
+        ordinals = codes >> 32
+        langs, terms = [], []
+        for lang, kept in sorted(self.kept.items()):
+            langs += [lang] * len(kept)
+            terms += sorted(kept)
+        total = np.zeros(len(terms), np.int64)
+        np.add.at(total, ordinals, counts)
+        # Ranges are in order, so the range's number before the ordinal makes it one of the whole vocabulary.
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.full(len(codes), self.number, np.int32)), pa.array(langs, pa.string()).take(pa.array(ordinals)), pa.array(codes & 0xFFFFFFFF),
+            pa.array((self.number << 32) + ordinals), pa.array(terms, pa.binary()).cast(pa.string()).take(pa.array(ordinals)),
+            pa.array(counts), pa.array(total[ordinals])], RECOUNTED)
 
-    def rows(found: dict[tuple[str, str], Counter]) -> Iterator[pa.RecordBatch]:
-        for (lang, source), counts in found.items():
-            at = [starts[max(0, bisect_right(firsts, (lang, t)) - 1)] for t in counts]
-            kept = [(number, t, n) for (*_, number, used), (t, n) in zip(at, counts.items(), strict=True) if used]
-            numbers, terms, times = zip(*kept, strict=True) if kept else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array([lang] * len(kept), pa.string()), pa.array([source] * len(kept), pa.string()),
-                                              pa.array(terms, pa.binary()), pa.array(times, pa.int64())], ["range", "lang", "source", "term", "n"])
 
-    return docs.select("lang", "source", "text").mapInArrow(count, "range int, lang string, source string, term binary, n long")
+RECOUNTED = ["range", "lang", "source_no", "ordinal", "term", "n", "lang_n"]
 
 
 def recount(vocabulary: DataFrame, words: DataFrame) -> DataFrame:
-    """``range, lang, source, ordinal, term, n``: the occurrences in each source of the terms in the vocabulary.
+    """The columns RECOUNTED: each kept term's occurrences in a source and in its language.
 
     Each range's vocabulary and words meet in one task, the vocabulary first:
     it becomes the transducers that the words then stream through.
     """
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, terms, machines, counts = None, defaultdict(list), {}, Counter()
+        found = None
         for batch in batches:
-            for number, lang, source, term, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if number != at:
-                    yield rows(at, terms, counts)
-                    at, terms, machines, counts = number, defaultdict(list), {}, Counter()
-                if source is None:
-                    terms[lang].append(term)
-                    continue
-                if lang not in machines:
-                    machines[lang] = Transducer(terms[lang])
-                ordinal = machines[lang].ordinal(term)
-                if ordinal is not None:
-                    counts[lang, source, ordinal] += n
-        yield rows(at, terms, counts)
-
-    def rows(number: int | None, terms: dict[str, list[bytes]], counts: Counter) -> pa.RecordBatch:
-        langs, sources, ordinals = zip(*counts, strict=True) if counts else ((), (), ())
-        # Ranges are in order, so the range's number before the ordinal makes it one of the whole vocabulary.
-        return pa.RecordBatch.from_arrays([
-            pa.array([number] * len(counts), pa.int32()), pa.array(langs, pa.string()), pa.array(sources, pa.string()),
-            pa.array([(number << 32) + k for k in ordinals], pa.int64()),
-            pa.array([terms[lang][k] for lang, k in zip(langs, ordinals, strict=True)], pa.binary()).cast(pa.string()),
-            pa.array(counts.values(), pa.int64())], ["range", "lang", "source", "ordinal", "term", "n"])
-
-    none = vocabulary.select("range", "lang", F.lit(None).cast("string").alias("source"), "term", F.lit(0).cast("long").alias("n"))
+            numbers = batch.column(0).to_numpy()
+            cuts = np.flatnonzero(np.diff(numbers, prepend=-1))
+            for first, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(numbers)], strict=True):
+                if found is None or found.number != numbers[first]:
+                    if found:
+                        yield found.rows()
+                    found = Recount(int(numbers[first]))
+                part = batch.slice(first, end - first)
+                known = part.filter(part.column(3).is_null())
+                for lang, term in zip(known.column(1).to_pylist(), known.column(2).to_pylist(), strict=True):
+                    found.kept[lang].append(term)
+                if known.num_rows < part.num_rows:
+                    part = part.filter(part.column(3).is_valid())
+                    found.add(part.column(1).to_pylist(), part.column(2).to_pylist(), part.column(3))
+        if found:
+            yield found.rows()
+
+    kept = vocabulary.select("range", "lang", "term", F.lit(None).cast("array<long>").alias("uses"))
     parts = int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = none.unionAll(words).repartition(parts, "range").sortWithinPartitions("range", F.col("source").isNotNull(), "lang", "term")
-    return met.mapInArrow(stream, "range int, lang string, source string, ordinal long, term string, n long")
+    met = kept.unionAll(words).repartition(parts, "range").sortWithinPartitions("range", F.col("uses").isNotNull())
+    return met.mapInArrow(stream, "range int, lang string, source_no long, ordinal long, term string, n long, lang_n long")
 
 
 def frequency(n: Column, total: Column, terms: Column) -> Column:
@@ -154,18 +228,17 @@ def _frequencies(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
 
 
 def source_distances(recounted: DataFrame, groups: DataFrame) -> DataFrame:
-    """``lang, source, other, value``: the summed differences of two sources over the language's vocabulary.
+    """``lang, source_no, other_no, value``: the summed differences of two sources over the language's vocabulary.
 
     Each range is compared by itself, in tables of bounded size, and gives one
     sum per pair of sources.
     """
     def compare(key: tuple, counts: pa.Table, sources: pa.Table) -> pa.Table:
-        names = sources["source"].to_pylist()
-        place = {s: i for i, s in enumerate(names)}
-        total = (sources["total"].to_numpy() + sources["terms"].to_numpy())[:, None]
+        sources = sources.sort_by("source_no")
+        names, total = sources["source_no"].to_numpy(), (sources["total"].to_numpy() + sources["terms"].to_numpy())[:, None]
         _, column = np.unique(counts["ordinal"].to_numpy(), return_inverse=True)
-        row = np.array([place[s] for s in counts["source"].to_pylist()], np.int64)
-        n, values, width = counts["n"].to_numpy(), np.zeros((len(names), len(names)), np.int64), max(1, CELLS // len(names))
+        row, n = np.searchsorted(names, counts["source_no"].to_numpy()), counts["n"].to_numpy()
+        values, width = np.zeros((len(names), len(names)), np.int64), max(1, CELLS // len(names))
         for first in range(0, int(column.max(initial=-1)) + 1, width):
             here = (column >= first) & (column < first + width)
             table = np.zeros((len(names), min(width, int(column.max()) + 1 - first)), np.int64)
@@ -174,23 +247,19 @@ def source_distances(recounted: DataFrame, groups: DataFrame) -> DataFrame:
             for i in range(len(names)):
                 values[i] += ((p[i] - p) ** 2 // p).sum(axis=1)
         a, b = np.nonzero(~np.eye(len(names), dtype=bool))
-        return pa.table({"lang": pa.array([key[0].as_py()] * len(a), pa.string()), "source": pa.array([names[i] for i in a], pa.string()),
-                         "other": pa.array([names[i] for i in b], pa.string()), "value": values[a, b]})
+        return pa.table({"lang": pa.array([key[0].as_py()] * len(a), pa.string()), "source_no": names[a], "other_no": names[b], "value": values[a, b]})
 
     ranges = recounted.select(F.col("lang").alias("of_lang"), F.col("range").alias("of_range")).distinct()
-    per_range = ranges.join(groups, F.col("of_lang") == F.col("lang")).select("of_lang", "of_range", "source", "total", "terms")
-    sums = recounted.groupBy("lang", "range").cogroup(per_range.groupBy("of_lang", "of_range")).applyInArrow(
-        compare, "lang string, source string, other string, value long").groupBy("lang", "source", "other").agg(F.sum("value").alias("value"))
-    names = groups.select("lang", "source")
-    pairs = names.join(names.withColumnRenamed("source", "other"), "lang").where("source != other")
-    return pairs.join(sums, ["lang", "source", "other"], "left").withColumn("value", F.coalesce("value", F.lit(0)))
+    per_range = ranges.join(groups, F.col("of_lang") == F.col("lang")).select("of_lang", "of_range", "source_no", "total", "terms")
+    sums = recounted.select("lang", "range", "ordinal", "source_no", "n").groupBy("lang", "range").cogroup(per_range.groupBy("of_lang", "of_range")).applyInArrow(
+        compare, "lang string, source_no long, other_no long, value long")
+    return sums.groupBy("lang", "source_no", "other_no").agg(F.sum("value").alias("value"))
 
 
 def telling_terms(recounted: DataFrame, groups: DataFrame) -> DataFrame:
     """``lang, source, ordinal, term, value`` for the terms that a source uses more than its language does."""
     together = groups.groupBy("lang").agg(F.sum("total").alias("lang_total"))
-    overall = recounted.groupBy("lang", "ordinal").agg(F.sum("n").alias("lang_n"))
-    rows = recounted.join(overall, ["lang", "ordinal"]).join(groups, ["lang", "source"]).join(together, "lang")
+    rows = recounted.join(groups.join(together, "lang"), ["lang", "source_no"])
     shares = rows.select("lang", "source", "ordinal", "term", frequency(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
                          frequency(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("q"))
     return shares.where("p > q").select("lang", "source", "ordinal", "term", F.expr("(p - q) * (p - q) div q").alias("value"))
@@ -212,16 +281,20 @@ def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms
     # One row per range of the vocabulary, not per term.
     starts = sorted((r["first"]["lang"], bytes(r["first"]["term"]), r["range"], r["used"]) for r in ranges.groupBy("range").agg(
         F.min(F.struct("lang", "term")).alias("first"), F.max(F.col("documents") >= min_documents).alias("used")).toLocalIterator())
-    words = words_by_source(docs, starts or [("", b"", 0, False)])
-    recounted = stage(recount(kept, words), "divergence-counts")
-    totals = recounted.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    # The result has a row for each pair of sources, so their names are few enough for the driver.
+    numbers = {r["source"]: k for k, r in enumerate(docs.select("source").distinct().sort("source").toLocalIterator())}
+    names = docs.sparkSession.createDataFrame(list(numbers.items()), "source string, source_no long")
+    recounted = stage(recount(kept, words_by_source(docs, starts, numbers)), "divergence-counts")
+    totals = recounted.groupBy("lang", "source_no").agg(F.sum("n").alias("total"))
     terms = kept.groupBy("lang").agg(F.count("*").alias("terms"))
-    groups = stage(docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(terms, "lang", "left").select(
-        "lang", "source", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("terms", F.lit(0)).alias("terms")), "divergence-groups")
+    groups = stage(docs.select("lang", "source").distinct().join(names, "source").join(totals, ["lang", "source_no"], "left").join(terms, "lang", "left").select(
+        "lang", "source", "source_no", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("terms", F.lit(0)).alias("terms")), "divergence-groups")
 
     ranked = lambda *order: F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), *order))
-    pairs = source_distances(recounted, groups).withColumn("rank", ranked("other")).select(
-        "lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value", "rank")
+    sides = groups.select("lang", "source", "source_no")
+    pairs = sides.join(sides.toDF("lang", "other", "other_no"), "lang").where("source_no != other_no").join(
+        source_distances(recounted, groups), ["lang", "source_no", "other_no"], "left").withColumn("value", F.coalesce("value", F.lit(0)))
+    pairs = pairs.withColumn("rank", ranked("other")).select("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value", "rank")
     telling = telling_terms(recounted, groups).withColumn("rank", ranked("ordinal")).where(F.col("rank") <= top_terms).select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value", "rank")
     return pairs.unionAll(telling)

@@ -157,7 +157,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPE
     slots = dealt.select("source_no", "n_blocks", "seed", "shard", F.explode(F.sequence("first", F.expr("first + count - 1"))).alias("slot"))
     drawn = slots.select("source_no", "shard", F.xxhash64("seed", "slot").alias("place"), F.arrow_udf(blocks_of_slots, "long")("slot", "n_blocks", "seed").alias("block"))
     documents = null_safe_join(documents, sources.select("source_no", "source"), ["source"]).drop("source")
-    spans = drawn.join(in_blocks(with_starts(documents, documents.count()), block_words), ["source_no", "block"])
+    # Spark takes the slots for few, as they are made of few rows, and would broadcast them.
+    spans = drawn.hint("merge").join(in_blocks(with_starts(documents, documents.count()), block_words), ["source_no", "block"])
     return Mixture(documents.select("row", "doc_id", "source_no", "size"), sources.select("source_no", "source", "source_size", "target"),
                    spans.select("shard", "place", "offset", "row", "doc_id", "start", "length"))
 

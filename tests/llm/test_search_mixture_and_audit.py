@@ -27,7 +27,8 @@ def rows() -> list[tuple]:
     vocabulary = ["".join(rng.choices("abcdEé中ß7", k=rng.randint(1, 6))) for _ in range(150)]
     text = lambda: " ".join(rng.choices(vocabulary, weights=range(1, 151), k=rng.choice([1, 5, 40, 90]))).replace(" a", ", A-")
     made = [(i, text(), rng.choice(["en", "de", None]), rng.choice(["a", "B", "é", "", None])) for i in range(150)]
-    odd = [(200, None, "en", "a"), (201, "", "fr", "only"), (202, " 12 - 7 ", None, None), (203, "x " * 3000, "en", "a"), (None, made[3][1], "en", "B")]
+    few = [(400 + i, "few words of a small language", "dk", "aB"[i % 2]) for i in range(4)]
+    odd = [*few, (200, None, "en", "a"), (201, "", "fr", "only"), (202, " 12 - 7 ", None, None), (203, "x " * 3000, "en", "a"), (None, made[3][1], "en", "B")]
     return [*made, *odd, made[0], *[(300 + i, made[1][1], "en", "copies") for i in range(40)]]
 
 
