@@ -42,9 +42,9 @@ def round_half_up(c: str | Column, places: int, via_places: int = 8) -> Column:
 
     The double is first fixed to ``via_places`` decimals, so that a value such
     as 1.005 (stored as 1.00499999...) rounds the way it is written.
-    Returns a decimal of scale ``places``.
+    Returns a decimal of scale ``places``, NULL for a number beyond that type.
     """
-    fixed = col(c).cast(f"decimal(38,{via_places})")
+    fixed = col(c).try_cast(f"decimal(38,{via_places})")
     return F.round(fixed, places)
 
 

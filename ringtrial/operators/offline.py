@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.messages import as_decimal_number
+from ..functions.numeric import within_sd
+from ..sources.messages import as_decimal_number, trim_blanks
 from .distribution import C, X, describe, value_counts
 
 
@@ -24,9 +25,9 @@ def enrich(results: DataFrame, analytes: DataFrame, specialities: DataFrame) ->
     small fixed tables, which Spark broadcasts from their measured size.
     """
     a = analytes.select(
-        F.col("itemindex"), F.col("speciality"), F.trim(F.col("cname")).alias("item_name")
+        F.col("itemindex"), F.col("speciality"), trim_blanks(F.col("cname")).alias("item_name")
     )
-    s = specialities.select(F.col("code").alias("speciality"), F.trim(F.col("cname")).alias("speciality_name"))
+    s = specialities.select(F.col("code").alias("speciality"), trim_blanks(F.col("cname")).alias("speciality_name"))
     return results.join(a, "itemindex").join(s, "speciality")
 
 
@@ -36,7 +37,8 @@ def offline_statistics(df: DataFrame, keys: Sequence[str], carry: Sequence[str]
 
     Level k > 0 keeps results within the rounded mean +/- k times the rounded
     SD of the untrimmed group, inclusive; an SD of 0 keeps every result.  The
-    SD of a single value is 0, and CV is NULL when the mean rounds to 0.
+    SD of a single value is 0, and CV is NULL when the mean rounds to 0.  Figures
+    too large for their column are NULL.
     ``carry`` columns are functions of the keys (such as names) and ride along.
     """
     group = [*keys, *carry]
@@ -47,18 +49,19 @@ def offline_statistics(df: DataFrame, keys: Sequence[str], carry: Sequence[str]
     mean = F.sum(F.col(X) * F.col(C)).over(w) / n
     m = hist.withColumn("_n", n).withColumn("_mean", mean)
     m = m.withColumn(
-        "_sd", F.sqrt(F.sum(F.col(C) * F.pow(F.col(X) - F.col("_mean"), 2)).over(w) / (F.col("_n") - 1))
+        "_sd", F.sqrt(F.try_divide(F.sum(F.col(C) * F.pow(F.col(X) - F.col("_mean"), 2)).over(w), F.col("_n") - 1))
     )
     m = (
         m.withColumn("_m2", rounded(F.col("_mean")))
         .withColumn("_s2", rounded(F.when(F.col("_n") > 1, F.col("_sd")).otherwise(F.lit(0.0))))
     )
     k = F.col("discard_nsd")
-    xd = F.col(X).cast("decimal(38,8)")
+    xd = F.col(X).try_cast("decimal(38,8)")
     keep = (
         (k == 0)
         | (F.col("_s2") == 0)
-        | xd.between(F.col("_m2") - k * F.col("_s2"), F.col("_m2") + k * F.col("_s2"))
+        | F.coalesce(xd.between(F.col("_m2") - k * F.col("_s2"), F.col("_m2") + k * F.col("_s2")),
+                     within_sd(X, "_mean", "_sd", k))
     )
     kept = (
         m.withColumn("discard_nsd", F.explode(F.array(*[F.lit(int(v)) for v in levels])))
@@ -74,12 +77,12 @@ def offline_statistics(df: DataFrame, keys: Sequence[str], carry: Sequence[str]
         F.col("n").cast("long").alias("n"),
         mean2.alias("mean"),
         sd2.alias("sd"),
-        F.when(mean2 != 0, (F.lit(100) * sd2 / mean2).cast("decimal(13,4)")).alias("cv"),
+        F.when(mean2 != 0, (F.lit(100) * sd2 / mean2).try_cast("decimal(13,4)")).alias("cv"),
         F.col("max").alias("max_result"),
         F.col("min").alias("min_result"),
     )
 
 
 def rounded(c: Column) -> Column:
-    """Half-up rounding to two places as decimal(13,2), via the value fixed to 8 places."""
-    return F.round(c.cast("decimal(38,8)"), 2).cast("decimal(13,2)")
+    """Half-up rounding to two places as decimal(13,2), via the value fixed to 8 places; NULL beyond that type."""
+    return F.round(c.try_cast("decimal(38,8)"), 2).try_cast("decimal(13,2)")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import keys as legacy
 from ..operators import evaluation as ev
-from ..operators.current import current_valid, restrict_to
-from ..schemas import CELL, SUMMARY_COLUMNS
+from ..operators.current import current_reports, current_valid, restrict_to, valid_filter
+from ..schemas import CELL, SUMMARY_COLUMNS, TRIM_LEVELS
 from ..sources.messages import decode_requests
 from ..sources.tables import read_reports, read_table
 
@@ -123,3 +124,51 @@ def evaluation_outputs(rows: DataFrame, r: DataFrame) -> dict[str, DataFrame]:
     rates = ev.pass_rates(req_rows, r).select(*PASS_RATE_COLUMNS)
     progress = ev.progress_markers(stats, scores).select(*ev.PROGRESS_KEY, "progress")
     return {"group_statistics": stats, "lab_scores": scores, "pass_rates": rates, "progress": progress}
+
+
+RESULT_ID_COLUMNS = {"result_table": "string", "center_id": "int", "plan_id": "long", "spec_id": "int", "times_id": "long",
+                     "item_id": "int", "batch_id": "long", "group_id": "long", "lab_id": "long", "discard_nsd": "int",
+                     "target": ev.TARGET_TYPE, "progress": "int", "legacy_id": "string"}
+
+
+def evaluation_result_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ID under which older systems know each row of the four evaluation tables.
+
+    The keys are found without the figures beside them: a trim always leaves a
+    group some of its rows, and every target of a scored group has pass rates.
+    """
+    def table(rows: DataFrame, name: str, legacy_id: Column) -> DataFrame:
+        found = rows.withColumns({"result_table": F.lit(name), "legacy_id": legacy_id})
+        return found.select(*[(F.col(c) if c in found.columns else F.lit(None)).cast(t).alias(c) for c, t in RESULT_ID_COLUMNS.items()])
+
+    levels = F.explode(F.array(*map(F.lit, TRIM_LEVELS)))
+    groups = group_rows(spark, tables_dir).select(*ev.GROUP_KEY).distinct().withColumn("discard_nsd", levels)
+    r = rules(spark, tables_dir)
+    rows, spec = ev.scored_grid(group_rows(spark, tables_dir, r), r)
+    targets = ev.with_targets(spec).select(*ev.GROUP_KEY, "target", legacy.plain_text(
+        F.col("target"), F.length(F.col("_scale").cast("string")) - 1, ev.from_below_zero()).alias("_text"))
+    labs = rows.select(*ev.GROUP_KEY, "lab_id", "report_data", "batch_name").join(targets, ev.GROUP_KEY)
+    return table(groups, "group_statistics", legacy.group_statistics_id()) \
+        .unionAll(table(labs, "lab_scores", legacy.lab_score_id(F.col("_text")))) \
+        .unionAll(table(targets, "pass_rates", legacy.pass_rate_id(F.col("_text")))) \
+        .unionAll(table(evaluation_progress(spark, tables_dir), "evaluation_progress", legacy.progress_id()))
+
+
+def missing_results(store: DataFrame, members: DataFrame) -> DataFrame:
+    """Members of evaluation groups without a valid result for a sample lot of their round and analyte, with the reason.
+
+    A member owes a result to every lot that any laboratory has reported on.
+    """
+    current = current_reports(store, [*CELL, "lab_id", "item_type", "report_data"])
+    lots = current.select(*CELL).distinct()
+    owed = members.select("group_id", "lab_id", "times_id", "item_id").distinct().join(lots, ["times_id", "item_id"])
+    reason = F.when(F.col("item_type") != 1, "not_quantitative").when(~F.coalesce(valid_filter(), F.lit(False)), "not_reported")
+    reports = current.select(*CELL, "lab_id", F.struct(reason.alias("reason")).alias("found"))
+    return owed.join(reports, [*CELL, "lab_id"], "left").select(
+        *CELL, "group_id", "lab_id", F.when(F.col("found").isNull(), "no_report").otherwise(F.col("found.reason")).alias("reason")
+    ).where(F.col("reason").isNotNull())
+
+
+def missing_member_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which members the organiser has to chase before pass rates are published."""
+    return missing_results(read_reports(spark, tables_dir), read_table(spark, tables_dir, "group_members"))

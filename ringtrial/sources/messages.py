@@ -24,39 +24,29 @@ _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def decode_envelopes(changes: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``readable``, the envelope fields and the lower-cased ``image`` map.
 
-    ``readable`` is true when the text parses as a JSON object.  Unreadable
-    rows keep their text (for quarantine) and get NULL envelope fields.
+    ``readable`` is true when the text is one JSON object and nothing else.
+    Unreadable rows keep their text (for quarantine) and get NULL envelope
+    fields.  An image that is no object is NULL.
     """
-    parsed = F.from_json(
-        F.col(value), ENVELOPE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
-    )
-    bare = trim_blanks(F.col(value))
-    readable = (
-        F.col("_e").isNotNull()
-        & F.col("_e._corrupt").isNull()
-        & bare.startswith("{") & bare.endswith("}")
-    )
-    # Each one-element explode pins its value: the text is parsed and the
-    # image built once per row, however many fields and filters read them
-    # (filters are not pushed below a generator, and a filter does not share
-    # repeated subexpressions).
-    e = changes.select("*", F.explode(F.array(parsed)).alias("_e")).withColumn(
-        "readable", F.coalesce(readable, F.lit(False))
-    )
+    # Read as the only element of an array, so that text after the object shows.
+    parsed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), T.ArrayType(ENVELOPE_SCHEMA))
+    # The one-element explode pins its value: the text is parsed once per row,
+    # however many fields and filters read it (filters are not pushed below a
+    # generator, and a filter does not share repeated subexpressions).
+    e = changes.select("*", F.explode(F.array(parsed)).alias("_e"))
+    one = (F.size("_e") == 1) & F.get("_e", F.lit(0)).isNotNull() & trim_blanks(F.col(value)).startswith("{")
+    e = e.withColumn("readable", F.coalesce(one, F.lit(False)))
+
     def field(name: str) -> Column:
-        return F.when(F.col("readable"), F.col(f"_e.{name}"))
+        return F.when(F.col("readable"), F.get("_e", F.lit(0))[name])
 
     e = e.select(
         *changes.columns,
         "readable",
         field("table").alias("source_table"),
         *[field(name).alias(name) for name in ("op_type", "op_ts", "current_ts", "pos")],
-        field("after").alias("_after"),
+        field("after").alias("raw_image"),
     )
-    # The image is parsed on its own, so one that is no object leaves the envelope readable.
-    image = F.when(F.col("_after").startswith("{"), F.from_json("_after", "map<string,string>"))
-    e = e.select("*", F.explode(F.array(image)).alias("raw_image")).drop("_after")
     return e.select("*", F.explode(F.array(lower_keys(F.col("raw_image")))).alias("image"))
 
 
@@ -196,7 +186,8 @@ def decode_requests(requests: DataFrame) -> DataFrame:
         cols.append(val.alias(out))
         ok = ok & val.isNotNull()
     tol_raw = image_field("eva_stand_value")
-    tol = F.when(F.trim(tol_raw).rlike(_DECIMAL), F.trim(tol_raw).try_cast("decimal(20,6)"))
+    bare = trim_blanks(tol_raw)
+    tol = F.when(bare.rlike(_DECIMAL), bare.try_cast("decimal(20,6)"))
     cols.append(tol.alias("tolerance"))
     ok = ok & (tol_raw.isNull() | tol.isNotNull())
     rules = d.where(ok).select(*cols)

@@ -25,7 +25,7 @@ from ..operators.current import VALID_COLUMNS, current_valid, release_pinned, re
 from ..schemas import CHANGE_STREAM_SCHEMA, REPORT_KEY, SCOPE
 from ..session import remove_run_folder, run_folder
 from ..sources import messages as msg
-from ..sources import sinks
+from ..sources import sinks, snapshots
 from ..sources.tables import read_table
 
 # The report store is laid out by programme and round, so a micro-batch
@@ -107,38 +107,23 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: T
     try:
         if classified.isEmpty():
             return None
-        rejected = msg.rejected(classified).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), "topic", "kafka_partition", "kafka_offset",
-            "reason", "value",
-        )
-        rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(tables.quarantine)
+        position = ["topic", "kafka_partition", "kafka_offset"]
+        sinks.keep_records(spark, tables.quarantine, msg.rejected(classified).select(*position, "reason", "value"))
         if tables.offsets:
-            offset_audit(batch).withColumn("batch_id", F.lit(batch_id).cast("long")) \
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("batch_id").parquet(tables.offsets)
+            sinks.keep_records(spark, tables.offsets, offset_audit(batch), "from_offset")
         if tables.routed:
-            # Accepted messages by destination table; rewriting the batch's
-            # own partition makes a replay harmless.
-            msg.accepted(classified).select(
-                msg.destination().alias("destination"), F.lit(batch_id).cast("long").alias("batch_id"),
-                "topic", "kafka_partition", "kafka_offset", "pos", "value",
-            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("destination", "batch_id").parquet(tables.routed)
+            sinks.keep_records(spark, tables.routed, msg.accepted(classified).select(
+                msg.destination().alias("destination"), *position, "pos", "value"))
         rows = msg.report_rows(msg.accepted(classified))
-        store_cols = spark.read.parquet(tables.store).columns
-        rows = rows.select(*[c for c in store_cols if c in rows.columns])
+        schema = snapshots.latest(spark, tables.store).schema
         staged_rows = f"{staging}/accepted"
-        rows.write.mode("overwrite").parquet(staged_rows)
+        rows.select(*[c for c in schema.names if c in rows.columns]).write.parquet(staged_rows)
         accepted_rows = spark.read.parquet(staged_rows)
         if accepted_rows.isEmpty():
             return None
-        touched = accepted_rows.select(*STORE_PARTITIONS).distinct()
-        empty = spark.read.parquet(tables.store).limit(0)
         sinks.rewrite_partitions(
-            spark, tables.store,
-            lambda old: sinks.upsert_latest(old, accepted_rows, REPORT_KEY, "pos"),
-            touched, STORE_PARTITIONS, f"{staging}/store", empty,
+            spark, tables.store, lambda old: sinks.upsert_latest(old, accepted_rows, REPORT_KEY, "pos"),
+            accepted_rows, STORE_PARTITIONS, spark.createDataFrame([], schema),
         )
         return accepted_rows
     finally:
@@ -146,8 +131,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: T
 
 
 def init_store(store: DataFrame, path: str) -> None:
-    """Create the store table from a snapshot, partitioned by programme and round."""
-    sinks.write_table(store, path, STORE_PARTITIONS)
+    """Create the store table from stored reports, partitioned by programme and round."""
+    snapshots.replace_partitions(store.sparkSession, path, store, STORE_PARTITIONS)
 
 
 def _batch_folder(spark: SparkSession, job: str, batch_id: int) -> str:
@@ -204,18 +189,12 @@ def statistics_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table
     if accepted_rows is None:
         return
     scopes = accepted_rows.select(*SCOPE).distinct()
-    store = sinks.read_partitions(spark, tables.store, accepted_rows, STORE_PARTITIONS)
-    fresh = statistics_of_scopes(store, scopes)
+    store = snapshots.read(spark, tables.store, snapshots.parts_of(scopes, STORE_PARTITIONS))
     staged = f"{staging}/statistics_new"
-    fresh.write.mode("overwrite").parquet(staged)
+    statistics_of_scopes(store, scopes).write.parquet(staged)
     fresh = spark.read.parquet(staged)
-    partitions = scopes.select(*STORE_PARTITIONS).distinct()
-    empty = fresh.limit(0)
-    sinks.rewrite_partitions(
-        spark, tables.statistics,
-        lambda old: sinks.replace_within(old, fresh, scopes, SCOPE),
-        partitions, STORE_PARTITIONS, f"{staging}/statistics", empty,
-    )
+    sinks.rewrite_partitions(spark, tables.statistics, lambda old: sinks.replace_within(old, fresh, scopes, SCOPE),
+                             scopes, STORE_PARTITIONS, fresh.limit(0))
 
 
 def start_statistics_refresh(changes: DataFrame, tables: Tables, checkpoint: str,
@@ -236,69 +215,56 @@ EVAL_ROW_COLUMNS = [
 REQUEST_KEY = ["group_id", "times_id", "item_id"]
 
 
-def evaluation_batch(spark: SparkSession, requests: DataFrame, store: DataFrame,
-                     members: DataFrame, tables: Tables, staging: str) -> None:
-    """Publish statistics, scores, pass rates and progress for the requests of one batch.
-
-    Each table is replaced within the requested (group, round, analyte) keys,
-    so targets that no longer exist disappear; each progress marker is
-    written after the table it reports.
-    """
+def evaluation_batch(spark: SparkSession, requests: DataFrame, members: DataFrame, tables: Tables,
+                     staging: str) -> None:
+    """Evaluate the requests of one batch, unless a newer rule was applied to their key before."""
     rules = msg.decode_requests(requests)
-    if tables.rules:
-        sinks.finish_interrupted(spark, tables.rules)
-    known = tables.rules and sinks.table_exists(spark, tables.rules)
+    known = tables.rules and snapshots.latest(spark, tables.rules)
     if known:
-        # Only a rule newer than the one already applied to its key is
-        # evaluated, so a late, older request never replaces a newer one.
-        applied = spark.read.parquet(tables.rules).select(*REQUEST_KEY, F.col("pos").alias("_applied"))
+        applied = snapshots.read(spark, tables.rules).select(*REQUEST_KEY, F.col("pos").alias("_applied"))
         rules = rules.join(applied, REQUEST_KEY, "left").where(
             F.col("_applied").isNull() | (F.col("pos") > F.col("_applied"))
         ).drop("_applied")
     staged_rules = f"{staging}/rules"
-    rules.write.mode("overwrite").parquet(staged_rules)
+    rules.write.parquet(staged_rules)
     rules = spark.read.parquet(staged_rules)
     if rules.isEmpty():
         return
-    wanted = rules.select("times_id", "item_id").distinct()
-    results = current_valid(restrict_to(store, wanted, ["times_id", "item_id"]), EVAL_ROW_COLUMNS)
-    rows = ev.attach_groups(results, members)
-    rows = restrict_to(rows, rules, REQUEST_KEY)
-    staged_rows = f"{staging}/rows"
-    rows.write.mode("overwrite").parquet(staged_rows)
-    rows = spark.read.parquet(staged_rows)
-
-    publish(spark, rows, rules, tables, staging)
+    evaluate(spark, rules, members, tables, staging)
     if tables.rules:
         # Recorded last: a batch that fails before this point is evaluated again.
-        merged = rules if not known else sinks.upsert_latest(
-            spark.read.parquet(tables.rules), rules, REQUEST_KEY, "pos")
-        merged.write.mode("overwrite").parquet(f"{staging}/rules_table")
-        sinks.replace_from_staging(spark, tables.rules, f"{staging}/rules_table", merged.schema)
+        merged = sinks.upsert_latest(snapshots.read(spark, tables.rules), rules, REQUEST_KEY, "pos") if known else rules
+        snapshots.put_part(spark, tables.rules, "rules", merged)
+
 
+def evaluate(spark: SparkSession, rules: DataFrame, members: DataFrame, tables: Tables, staging: str) -> None:
+    """Publish statistics, scores, pass rates and progress of the keys in ``rules`` from the store as it is now.
 
-def publish(spark: SparkSession, rows: DataFrame, rules: DataFrame, tables: Tables, staging: str) -> None:
-    """Write the four evaluation tables for ``rules``, each progress marker after its data."""
-    outputs = ev_outputs(rows, rules)
+    Only the rounds of these keys are read.  Each table is replaced within the
+    keys, so targets and groups that no longer exist disappear, and each
+    progress marker is written after the table that it reports.
+    """
+    store = snapshots.read(spark, tables.store, snapshots.parts_with(spark, tables.store, rules, "times_id"))
+    wanted = rules.select("times_id", "item_id").distinct()
+    results = current_valid(restrict_to(store, wanted, ["times_id", "item_id"]), EVAL_ROW_COLUMNS)
+    staged_rows = f"{staging}/rows"
+    restrict_to(ev.attach_groups(results, members), rules, REQUEST_KEY).write.parquet(staged_rows)
+    outputs = ev_outputs(spark.read.parquet(staged_rows), rules)
     keys = rules.select(*REQUEST_KEY)
-    stage_of = {"group_statistics": 1, "lab_scores": 2, "pass_rates": 3}
-    for name in ("group_statistics", "lab_scores", "pass_rates"):
-        # Each marker is read from the staged copy of the table it reports.
-        path = getattr(tables, name)
-        new = outputs[name]
+    for stage, name in enumerate(("group_statistics", "lab_scores", "pass_rates"), 1):
         staged = f"{staging}/{name}_new"
-        new.write.mode("overwrite").parquet(staged)
+        outputs[name].write.parquet(staged)
         new = spark.read.parquet(staged)
         sinks.rewrite_partitions(
-            spark, path, lambda old, new=new: sinks.replace_within(old, new, keys, REQUEST_KEY),
-            keys, ["times_id"], f"{staging}/{name}", new.limit(0),
+            spark, getattr(tables, name), lambda old, new=new: sinks.replace_within(old, new, keys, REQUEST_KEY),
+            keys, ["times_id"], new.limit(0),
         )
-        marks = new.select(*ev.PROGRESS_KEY).distinct().withColumn("progress", F.lit(stage_of[name]))
+        marks = new.select(*ev.PROGRESS_KEY).distinct().withColumn("progress", F.lit(stage))
+        reported = keys.withColumn("progress", F.lit(stage))
         sinks.rewrite_partitions(
             spark, tables.progress,
-            lambda old, marks=marks: sinks.insert_missing(old, marks, [*ev.PROGRESS_KEY, "progress"]),
-            marks.select("times_id").distinct(), ["times_id"], f"{staging}/progress_{name}",
-            marks.limit(0),
+            lambda old, marks=marks, reported=reported: sinks.replace_within(old, marks, reported, [*REQUEST_KEY, "progress"]),
+            keys, ["times_id"], marks.limit(0),
         )
 
 
@@ -315,12 +281,36 @@ def start_evaluation_refresh(requests: DataFrame, tables: Tables, members: Calla
     picked up (it may read a relational table through ``read_jdbc``).
     """
     def work(spark, batch, batch_id, staging):
-        store = spark.read.parquet(tables.store)
-        evaluation_batch(spark, batch, store, members(spark), tables, staging)
+        evaluation_batch(spark, batch, members(spark), tables, staging)
 
     return _start(requests, _staged("evaluation", work), checkpoint, trigger, "evaluation_refresh")
 
 
+def touched_rules(rules: DataFrame, accepted_rows: DataFrame) -> DataFrame:
+    """The rules whose round and analyte occur together in an accepted report message."""
+    return restrict_to(rules, accepted_rows, ["times_id", "item_id"])
+
+
+def start_reevaluation(changes: DataFrame, tables: Tables, members: Callable[[SparkSession], DataFrame],
+                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Ingest report changes and evaluate again every group that they touch, by the rules applied before.
+
+    Published pass rates so follow corrected and late results.  It writes the
+    same tables as ``start_evaluation_refresh``; let the two take turns, as a
+    table has one writer at a time.
+    """
+    def work(spark, batch, batch_id, staging):
+        accepted_rows = ingest_batch(spark, batch, batch_id, tables, staging)
+        if accepted_rows is None or not snapshots.latest(spark, tables.rules):
+            return
+        touched_rules(snapshots.read(spark, tables.rules), accepted_rows).write.parquet(f"{staging}/touched")
+        touched = spark.read.parquet(f"{staging}/touched")
+        if not touched.isEmpty():
+            evaluate(spark, touched, members(spark), tables, staging)
+
+    return _start(changes, _staged("reevaluation", work), checkpoint, trigger, "reevaluation")
+
+
 def membership_table(tables_dir: str) -> Callable[[SparkSession], DataFrame]:
     """Membership read from a folder of tables at each call."""
     return lambda spark: read_table(spark, tables_dir, "group_members")
@@ -333,15 +323,18 @@ def start_batch_statistics(changes: DataFrame, path: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Per micro-batch, statistics of its own accepted reports by lot, instrument, method and reagent.
 
-    Each batch's rows go to its own ``batch_id`` partition, so a replayed
-    batch rewrites rather than duplicates them.
+    ``batch`` names the offsets that a micro-batch covers, so a replayed one
+    replaces its rows, and another checkpoint adds its own.
     """
     from ..plans.messages import batch_statistics_of
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        out = batch_statistics_of(msg.accepted(msg.classify_reports(batch)))
-        out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+        # One row per topic and partition of the stream.
+        covered = sorted(tuple(r) for r in offset_audit(batch).collect())
+        name = " ".join(f"{topic}:{part}:{first}-{until}" for topic, part, first, until, _ in covered)
+        if name:
+            out = batch_statistics_of(msg.accepted(msg.classify_reports(batch)))
+            snapshots.put_part(batch.sparkSession, path, name, out.withColumn("batch", F.lit(name)))
 
     return _start(changes, run, checkpoint, trigger, "batch_statistics")
 
@@ -378,33 +371,26 @@ def start_running_counts(keyed: DataFrame, keys: Sequence[str], count_col: str,
     """Running count per key, kept in the stream's state store and mirrored to ``table``.
 
     The aggregation runs in update mode: each micro-batch delivers the new
-    totals of the keys it touched, which replace those keys in the table.
-    Seeds are added when a key is first written.
+    totals of the keys it touched, and only these are written.  As totals only
+    grow, a key's largest is its present one (``running_totals``).  Now and then
+    the written totals are merged.  Seeds are added to every total.
     """
     keys = list(keys)
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+    seeded = None if seeds is None else seeds.select(*keys, F.col(seeds.columns[-1]).cast("long").alias(count_col))
 
     def work(spark: SparkSession, batch: DataFrame, batch_id: int, staging: str) -> None:
+        now = snapshots.latest(spark, table)
+        if seeded is not None and not now:
+            snapshots.put_part(spark, table, "seeds", seeded)
         totals = batch
-        if seeds is not None:
-            totals = batch.alias("b").join(
-                seeds.select(*keys, F.col(seeds.columns[-1]).cast("long").alias("_seed")).alias("s"),
-                _eq(batch, seeds, keys), "left",
-            ).select(*[F.col(f"b.{k}").alias(k) for k in keys],
-                     (F.col(f"b.{count_col}") + F.coalesce(F.col("_seed"), F.lit(0))).alias(count_col))
-        sinks.finish_interrupted(spark, table)
-        if sinks.table_exists(spark, table):
-            old = spark.read.parquet(table)
-            merged = sinks.merge(old, totals.select(*old.columns), keys, [count_col])
-        else:
-            merged = totals
-            if seeds is not None:
-                merged = merged.unionByName(
-                    seeds.select(*keys, F.col(seeds.columns[-1]).cast("long").alias(count_col)).alias("s")
-                    .join(batch.select(*keys).alias("b"), _eq(batch, seeds, keys), "left_anti")
-                )
-        merged.write.mode("overwrite").parquet(f"{staging}/table")
-        sinks.replace_from_staging(spark, table, f"{staging}/table", merged.schema)
+        if seeded is not None:
+            totals = batch.alias("b").join(seeded.withColumnRenamed(count_col, "_seed").alias("s"), _eq(keys), "left").select(
+                *[F.col(f"b.{k}").alias(k) for k in keys], (F.col(f"b.{count_col}") + F.coalesce("_seed", F.lit(0))).alias(count_col))
+        snapshots.put_part(spark, table, f"{checkpoint} {batch_id}", totals)
+        if now and len(now.folders) >= MERGED_BATCHES:
+            parts = snapshots.latest(spark, table).folders
+            snapshots.put_part(spark, table, "merged", running_totals(spark, table, keys, count_col), parts)
 
     w = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
         .foreachBatch(_staged("counts", work))
@@ -412,7 +398,16 @@ def start_running_counts(keyed: DataFrame, keys: Sequence[str], count_col: str,
     return w.start()
 
 
-def _eq(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+# Micro-batches whose totals lie side by side before they are merged.
+MERGED_BATCHES = 50
+
+
+def running_totals(spark: SparkSession, table: str, keys: Sequence[str], count_col: str) -> DataFrame:
+    """The present total of each key in a table of running counts."""
+    return snapshots.read(spark, table).groupBy(*keys).agg(F.max(count_col).alias(count_col))
+
+
+def _eq(keys: Sequence[str]):
     cond = None
     for k in keys:
         c = F.col(f"b.{k}").eqNullSafe(F.col(f"s.{k}"))

@@ -17,7 +17,7 @@ from ringtrial.plans import reports as pr
 from ringtrial.plans import statistics as ps
 from ringtrial.schemas import CELL
 from ringtrial.sources import messages as msg
-from ringtrial.sources import sinks
+from ringtrial.sources import sinks, snapshots
 
 
 def cell_values(spark, d):
@@ -204,9 +204,8 @@ def test_envelopes_and_images_match_an_independent_decoding(spark, tables):
 def test_rewrite_clears_a_partition_left_empty_and_keeps_the_others(spark, scratch_dir):
     path = f"{scratch_dir}/table"
     rows = spark.createDataFrame([(1, 10, "a"), (1, 11, "b"), (2, 20, "c")], "p long, k int, v string")
-    rows.write.partitionBy("p").parquet(path)
+    snapshots.replace_partitions(spark, path, rows, ["p"])
     touched = spark.createDataFrame([(1,)], "p long")
-    sinks.rewrite_partitions(spark, path, lambda old: old.where("k < 0"), touched, ["p"],
-                             f"{scratch_dir}/staging", rows.limit(0))
-    got = {tuple(r) for r in spark.read.parquet(path).select("p", "k", "v").collect()}
+    sinks.rewrite_partitions(spark, path, lambda old: old.where("k < 0"), touched, ["p"], rows.limit(0))
+    got = {tuple(r) for r in snapshots.read(spark, path).select("p", "k", "v").collect()}
     assert got == {(2, 20, "c")}

@@ -5,35 +5,61 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ringtrial.operators import evaluation as ev
+from ringtrial.operators.offline import offline_statistics
 from ringtrial.operators.robust import register_sql_aggregates
 from ringtrial.sources import messages as msg
-from ringtrial.sources import sinks
+from ringtrial.sources import sinks, snapshots
 
 
-def test_a_replacement_cut_short_is_completed(spark, scratch_dir, monkeypatch):
-    path, staging = f"{scratch_dir}/table", f"{scratch_dir}/staging"
+def test_readers_see_all_of_a_write_or_nothing(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/table"
     old = spark.range(6).select("id", (F.col("id") % 2).cast("int").alias("part"))
-    sinks.write_table(old, path, ["part"])
-    new = old.where("part = 0").withColumn("id", F.col("id") + 100)
-    new.write.partitionBy("part").parquet(staging)
+    snapshots.replace_partitions(spark, path, old, ["part"])
+    ids = lambda df: sorted(r.id for r in df.collect())
+    reader = snapshots.read(spark, path)
+    new = snapshots.read(spark, path, {"part=0"}).withColumn("id", F.col("id") + 100)  # computed from the table itself
 
     def stop(*_):
-        # As after a stop that came between removing the old files and placing the new ones.
-        old.where("part = 1").write.mode("overwrite").partitionBy("part").parquet(path)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(sinks, "_replace", stop)
-        try:
-            sinks.replace_from_staging(spark, path, staging, new.schema, ["part"])
-        except RuntimeError:
-            pass
-    for _ in range(2):  # a second call finds nothing left to do
-        sinks.finish_interrupted(spark, path)
-        assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 3, 5, 100, 102, 104]
+        m.setattr(snapshots, "_make_current", stop)
+        with pytest.raises(RuntimeError):
+            snapshots.replace_partitions(spark, path, new, ["part"], {"part=0"})
+    assert ids(snapshots.read(spark, path)) == [0, 1, 2, 3, 4, 5]
+    assert len(snapshots.superseded(spark, path)) == 1
+    snapshots.replace_partitions(spark, path, new, ["part"], {"part=0"})
+    assert ids(snapshots.read(spark, path)) == [1, 3, 5, 100, 102, 104]
+    assert ids(reader) == [0, 1, 2, 3, 4, 5]  # began before the write
+    snapshots.replace_partitions(spark, path, new.where("false"), ["part"], {"part=0", "part=1"})
+    assert ids(snapshots.read(spark, path)) == [] and snapshots.read(spark, path).columns == ["id", "part"]
+    snapshots.put_part(spark, path, "more", old)
+
+
+def test_only_touched_partitions_are_read(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    rows = spark.createDataFrame([(p, t, p * t) for p in (1, 2, None) for t in (5, 6) if p] + [(None, 5, 0)], "plan_id long, times_id long, x long")
+    snapshots.replace_partitions(spark, path, rows, ["plan_id", "times_id"])
+    touched = spark.createDataFrame([(2, 6), (None, 5), (9, 9)], "plan_id long, times_id long")
+    some = snapshots.read(spark, path, snapshots.parts_of(touched, ["plan_id", "times_id"]))
+    folders = {f.rpartition("/")[0].partition("/plan_id=")[2] for f in some.inputFiles()}
+    assert folders == {"2/times_id=6", f"{snapshots.NULL_PARTITION}/times_id=5"}
+    assert {tuple(r) for r in some.collect()} == {(2, 6, 12), (None, 5, 0)}
+    assert snapshots.parts_with(spark, path, touched, "times_id") == {"plan_id=1/times_id=5", "plan_id=2/times_id=5", "plan_id=1/times_id=6",
+                                                                      "plan_id=2/times_id=6", f"plan_id={snapshots.NULL_PARTITION}/times_id=5"}
+
+
+def test_records_are_kept_once_by_position(spark, scratch_dir):
+    path = f"{scratch_dir}/records"
+    records = lambda *rows: spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, value string")
+    sinks.keep_records(spark, path, records(("a", 0, 1, "bad one"), ("a", 0, 1, "bad one"), ("a", 0, 250_000, "far")))
+    sinks.keep_records(spark, path, records(("a", 0, 1, "bad one"), ("b", 0, 1, "bad two")))  # as from another checkpoint
+    sinks.keep_records(spark, path, records(("b", 0, 1, "bad two")).where("false"))
+    assert sorted(r.value for r in snapshots.read(spark, path).collect()) == ["bad one", "bad two", "far"]
 
 
 def test_each_odd_message_gets_its_own_reason(spark):
@@ -44,6 +70,10 @@ def test_each_odd_message_gets_its_own_reason(spark):
         envelope(keys | {"lab_id": "8", "REPORT_DATA": "1.5"}): None,
         "\n" + envelope(keys | {"REPORT_DATA": "\t2　"}) + "\n": None,
         envelope(keys) + " and more": "unreadable",
+        envelope(keys) + " x}": "unreadable",
+        envelope(keys) + envelope(keys): "unreadable",
+        f"{envelope(keys)}, {envelope(keys)}": "unreadable",
+        f"[{envelope(keys)}]": "unreadable",
         envelope("x"): "no_image",
         envelope(keys | {"ITEM_ID": "3000000000"}): "bad_key",
         envelope(keys | {"REPORT_DATA": "two"}): "bad_measurement",
@@ -65,3 +95,19 @@ def test_sql_aggregates_take_a_value_alone(spark):
     spark.createDataFrame([(1.0,), (2.0,), (None,), (10.0,)], "x double").createOrReplaceTempView("measured")
     row = spark.sql("SELECT middle_value(x) AS m, a_mean(x) AS a, niqr(x) AS n FROM measured").first()
     assert row.m == 2.0 and row.a > 0 and row.n > 0
+
+
+def test_limits_hold_for_large_targets_and_tolerances(spark):
+    cases = [(1, "5e12", "0", 2e12, 1), (1, "5", "2e12", 2e12, 1), (1, "5", "2e12", 2.1e12, 0), (2, "0.1", "2e12", 2.1e12, 1), (2, "9e13", "9e13", 5.0, 1),
+             (1, "0.1", "0.7", 0.8, 1), (2, "0.000001", "0.000001", 0.000001, 1), (2, "0.1", "-1", -1.0, 0), (1, "1", "1", 1e33, 0), (7, "1", "0", 0.0, 1)]
+    df = spark.createDataFrame(cases, "rule_type int, v string, t string, x double, want int").withColumns(
+        {"tolerance": F.expr("cast(cast(v as double) as decimal(20,6))"), "target": F.expr("cast(cast(t as double) as decimal(20,6))")})
+    assert [r.score for r in df.select(ev.score_expr(F.col("x")).alias("score")).collect()] == [want for *_, want in cases]
+
+
+def test_a_number_too_large_for_the_report_costs_only_its_own_figures(spark):
+    results = spark.createDataFrame([("a", "1e31"), ("a", "2"), ("b", "2e11"), ("c", "1"), ("c", "3")], "k string, result string")
+    found = {(r.k, r.discard_nsd): r for r in offline_statistics(results, ["k"]).collect()}
+    assert len(found) == 9 and found["a", 0].mean is None and found["a", 2].n == 2
+    assert found["b", 0].mean is None and found["b", 0].max_result == 2e11
+    assert found["c", 3].mean == 2

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pandas as pd
@@ -15,6 +16,7 @@ from ringtrial.operators.current import lookup_join, preview
 from ringtrial.plans.messages import batch_statistics
 from ringtrial.sources import messages as msg
 from ringtrial.sources.tables import conform_types, read_csv, read_delimited
+from ringtrial.sources import snapshots
 from ringtrial.streaming import jobs
 
 
@@ -49,15 +51,24 @@ def test_lookup_join_and_preview(spark):
     assert [r.id for r in top] == [99, 98, 97]
 
 
-def test_legacy_ids_have_their_lengths(spark):
+def test_legacy_ids_equal_hashes_of_the_joined_values(spark):
     df = spark.createDataFrame(
-        [(5, 6, 7, 8, 9, 2, 1.005, "lot", "12.5", 3)],
+        [(5, 6, 7, 8, 9, 2, 1.005, "lot", 3), (5, 6, 7, 8, 9, 2, -0.001, None, 3)],
         "times_id bigint, item_id int, batch_id bigint, group_id bigint, lab_id bigint, discard_nsd int, "
-        "report_data double, batch_name string, target string, progress int",
+        "report_data double, batch_name string, progress int",
     )
-    row = df.select(keys.group_statistics_id().alias("a"), keys.lab_score_id().alias("b"),
-                    keys.pass_rate_id().alias("c"), keys.progress_id().alias("d")).first()
-    assert (len(row.a), len(row.b), len(row.c), len(row.d)) == (19, 19, 9, 10)
+    rows = df.select(keys.group_statistics_id(), keys.lab_score_id(F.lit("12.5")), keys.pass_rate_id(F.lit("12.5")), keys.progress_id()).collect()
+    digits = lambda text, length: hashlib.md5(text.encode()).hexdigest()[:length]
+    for row, result in zip(rows, ("1.01lot", "-0.00"), strict=True):
+        assert tuple(row) == (digits("56782", 19), digits(f"5679{result}812.5", 19), digits("567812.5", 9), digits("5683", 10))
+
+
+def test_numbers_as_older_systems_print_them(spark):
+    cases = [("12.5", 1, False, "12.5"), ("12.5", 3, False, "12.500"), ("13", 0, False, "13"), ("0", 1, True, "-0.0"), ("0", 0, True, "-0"),
+             ("-3.25", 2, True, "-3.25"), ("1234567890123", 0, False, "1234567890123")]
+    df = spark.createDataFrame([(i, v, p, n, t) for i, (v, p, n, t) in enumerate(cases)], "i int, v string, p int, n boolean, want string")
+    text = keys.plain_text(F.col("v").cast("decimal(20,6)"), F.col("p"), F.col("n"))
+    assert df.where(text != F.col("want")).count() == 0 and df.where(text.isNull()).count() == 0
 
 
 def test_explode_json_array(spark):
@@ -79,7 +90,7 @@ def test_batch_statistics_job_in_one_batch_equals_the_batch_query(spark, scratch
     q.awaitTermination(300)
     assert q.exception() is None
     want = batch_statistics(spark, d).toPandas()
-    got = spark.read.parquet(out).drop("batch_id").toPandas()
+    got = snapshots.read(spark, out).drop("batch").toPandas()
     assert_same_rows(got, want, list(want.columns))
 
 
