@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ UNIT = 10**9
 HELD_TERMS = 300_000  # distinct terms that a task counts before it hands them on
 RANGE_TERMS = 100_000  # on average, and at most per range of the vocabulary
 CELLS = 4_000_000  # counts of a term in a source that a task holds at a time
-HELD_BYTES = 8_000_000  # of text that a task splits at a time
+HELD_BYTES = 24_000_000  # of text that a task splits at a time
 COUNT_BITS = 40
 
 
@@ -45,7 +46,7 @@ def terms_by_language(docs: DataFrame) -> DataFrame:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
                 counts = found[lang]
                 held -= len(counts)
-                counts.update({t for part in term_lists(text.as_py(), WORDS) for t in part})
+                counts.update(set().union(*term_lists(text.as_py(), WORDS)))
                 held += len(counts)
             if held > HELD_TERMS:
                 yield from rows(found)
@@ -133,20 +134,24 @@ class Recount:
         self.number, self.kept, self.machines = number, defaultdict(list), {}
         self.codes, self.counts, self.held = [], [], 0
 
-    def add(self, langs: list[str], terms: list[bytes], uses: pa.ListArray) -> None:
-        """Stream terms with their uses through the transducers."""
+    def add(self, lang: str, terms: list[bytes], uses: pa.ListArray) -> None:
+        """Stream a language's terms with their uses through its transducer; a term that came before is remembered."""
         if not self.machines:
             first = 0
-            for lang, kept in sorted(self.kept.items()):
-                self.machines[lang] = Transducer(sorted(kept)), first
+            for of, kept in sorted(self.kept.items()):
+                self.machines[of] = Transducer(sorted(kept)), first, {}
                 first += len(kept)
-        ordinals = np.full(len(terms), -1, np.int64)
-        for i, (lang, term) in enumerate(zip(langs, terms, strict=True)):
-            machine, first = self.machines.get(lang, (None, 0))
-            ordinal = machine and machine.ordinal(term)
-            if ordinal is not None:
-                ordinals[i] = first + ordinal
-        each, packed = np.repeat(ordinals, np.diff(uses.offsets.to_numpy())), uses.flatten().to_numpy()
+        if lang not in self.machines:
+            return
+        machine, first, places = self.machines[lang]
+        ordinals = []
+        for term in terms:
+            place = places.get(term)
+            if place is None:
+                ordinal = machine.ordinal(term)
+                place = places[term] = -1 if ordinal is None else first + ordinal
+            ordinals.append(place)
+        each, packed = np.repeat(np.array(ordinals, np.int64), np.diff(uses.offsets.to_numpy())), uses.flatten().to_numpy()
         known = each >= 0
         self.codes.append(each[known] << 32 | packed[known] >> COUNT_BITS)
         self.counts.append(packed[known] & (1 << COUNT_BITS) - 1)
@@ -201,9 +206,10 @@ def recount(vocabulary: DataFrame, words: DataFrame) -> DataFrame:
                 known = part.filter(part.column(3).is_null())
                 for lang, term in zip(known.column(1).to_pylist(), known.column(2).to_pylist(), strict=True):
                     found.kept[lang].append(term)
-                if known.num_rows < part.num_rows:
-                    part = part.filter(part.column(3).is_valid())
-                    found.add(part.column(1).to_pylist(), part.column(2).to_pylist(), part.column(3))
+                words = part.filter(part.column(3).is_valid())
+                for lang in words.column(1).unique():
+                    own = words.filter(pc.equal(words.column(1), lang))
+                    found.add(lang.as_py(), own.column(2).to_pylist(), own.column(3))
         if found:
             yield found.rows()
 
