@@ -19,9 +19,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without line runs seen earlier; one that consisted of such runs alone goes."""
+    """Documents without line runs seen earlier.
+
+    One that had at least four fifths of its lines from earlier documents is a
+    copy of them, and goes; what is left of it would no longer look like one.
+    """
     done = drop_repeated_lines(docs)
-    return done.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines"))).select(*docs.columns)
+    return done.where((F.col("n_removed") == 0) | (5 * F.col("n_removed") < 4 * F.col("n_lines"))).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
