@@ -70,18 +70,20 @@ def valid_results(current: DataFrame, columns: Sequence[str] = tuple(VALID_COLUM
     return current.where(valid_filter(missing)).select(*columns)
 
 
-# Largest key list that ``restrict_to`` broadcasts; beyond it both sides shuffle.
-BROADCAST_KEY_ROWS = 200_000
-
-# Small key lists persisted by ``restrict_to`` and ``lookup_join`` so that
-# they are computed once for the count and the join; ``release_pinned``
+# Key lists and lookups computed ahead of their join; ``release_pinned``
 # frees them, as a streaming job does after each micro-batch.
 _PINNED: list[DataFrame] = []
 
 
-def _pin(df: DataFrame) -> DataFrame:
+def _measured(df: DataFrame) -> DataFrame:
+    """``df`` computed and cached, so that Spark plans its joins by the bytes it really has.
+
+    Up to ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and the
+    other side is never shuffled; beyond it both sides are.
+    """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     _PINNED.append(df)
+    df.count()
     return df
 
 
@@ -91,33 +93,19 @@ def release_pinned() -> None:
         _PINNED.pop().unpersist()
 
 
-def restrict_to(df: DataFrame, scopes: DataFrame, keys: Sequence[str],
-                max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+def restrict_to(df: DataFrame, scopes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key equals one of ``scopes`` exactly (a left semi join).
 
-    The distinct key list is computed once and counted: up to
-    ``max_broadcast_rows`` keys it is broadcast, so the large side is
-    filtered where it is read and never shuffled for the join; a longer
-    list joins by shuffling both sides.  Keys usually come out of decoded
-    messages, whose size Spark cannot estimate in advance, hence the count.
+    Keys usually come out of decoded messages, whose size Spark cannot
+    estimate in advance, so the distinct key list is computed first.
     """
     keys = list(keys)
-    wanted = _pin(scopes.select(*keys).distinct())
-    if wanted.count() <= max_broadcast_rows:
-        return df.join(F.broadcast(wanted), keys, "left_semi")
-    return df.join(wanted, keys, "left_semi")
+    return df.join(_measured(scopes.select(*keys).distinct()), keys, "left_semi")
 
 
-def lookup_join(df: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
-    """Join to a lookup table, broadcast only after its row count is checked.
-
-    Up to ``max_broadcast_rows`` rows the lookup is broadcast, so ``df``
-    is never shuffled for the join; beyond it Spark shuffles both sides.
-    """
-    table = _pin(small)
-    right = F.broadcast(table) if table.count() <= max_broadcast_rows else table
-    return df.join(right, list(on), how)
+def lookup_join(df: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a lookup table, whose size is measured before Spark chooses how to join."""
+    return df.join(_measured(small), list(on), how)
 
 
 def preview(df: DataFrame, n: int, order_by: Sequence[str | Column] | None = None) -> DataFrame:

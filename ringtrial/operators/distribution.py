@@ -17,7 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import within_sd
+from ..functions.numeric import null_safe_join, within_sd
+
+RANGES_PER_E = 10_000  # value ranges from any x to e * x
 
 X = "_x"  # value column of a histogram
 C = "_c"  # count column of a histogram
@@ -56,6 +58,31 @@ def _pick(rank: Column, value: str, cum: str = "_cum") -> Column:
     return F.max(F.when((F.col(cum) - F.col(C) < rank) & (rank <= F.col(cum)), F.col(value)))
 
 
+def value_range(x: Column) -> Column:
+    """A number that never falls as ``x`` rises, equal for values within a hundredth of a percent of each other."""
+    return F.rint(F.signum(x) * F.log1p(F.abs(x) * 1e6) * RANGES_PER_E)
+
+
+def medians(hist: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact ``median`` per group of a histogram, for groups of any number of distinct values.
+
+    Values are counted per range first.  Only the range or two that hold the
+    middle ranks are then sorted, so no task ever sorts a whole group.
+    """
+    keys = list(keys)
+    ranged = hist.withColumn("_range", value_range(F.col(X)))
+    upto = (
+        ranged.groupBy(*keys, "_range").agg(F.sum(C).alias("_in"))
+        .withColumn("_n", F.sum("_in").over(_group(keys)))
+        .withColumn("_before", F.sum("_in").over(_running(keys, "_range")) - F.col("_in"))
+    )
+    lo, hi = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    middle = upto.where((F.col("_before") < hi) & (lo <= F.col("_before") + F.col("_in"))).drop("_in")
+    ranked = null_safe_join(ranged, middle, [*keys, "_range"]).withColumn(
+        "_cum", F.col("_before") + F.sum(C).over(_running([*keys, "_range"], X)))
+    return ranked.groupBy(*keys).agg(((_pick(lo, X) + _pick(hi, X)) / 2).alias("median"))
+
+
 def with_moments(hist: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds the group's n, mean and sample SD (NULL for one value) to each row."""
     w = _group(keys)

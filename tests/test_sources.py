@@ -46,7 +46,12 @@ def test_lookup_join_and_preview(spark):
     small = spark.createDataFrame([(0, "zero"), (1, "one")], "k long, name string")
     joined = lookup_join(big, small, ["k"])
     assert joined.count() == 67
-    assert lookup_join(big, small, ["k"], max_broadcast_rows=1).count() == 67
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert lookup_join(big, small, ["k"]).count() == 67
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     top = preview(big, 3, [F.desc("id")]).collect()
     assert [r.id for r in top] == [99, 98, 97]
 
