@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ringtrial.llm.tables import read_table, stage
 from ringtrial.llm.wordhash import BLANK, mix, text_bytes
-from ringtrial.operators.reports import null_safe_join
+from ringtrial.functions.numeric import null_safe_join
 
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 65_536  # on average
