@@ -29,9 +29,13 @@ _NO_MARKS[[ord(c) for c in string.punctuation]] = 0x20
 
 
 def plain_shingles(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """Hashes of each text's shingles, without regard to case and ASCII punctuation, in order."""
+    """Hashes of each text's shingles, without regard to case and ASCII punctuation, in order.
+
+    A text of fewer words is one shingle as a whole.
+    """
     for data in text_bytes(pc.utf8_lower(texts.cast(pa.string()))):
-        yield window_hashes(word_hashes(_NO_MARKS[data]), words)
+        hashes = word_hashes(_NO_MARKS[data])
+        yield window_hashes(hashes, min(words, max(1, len(hashes))))
 
 
 class ItemIndex:
@@ -104,8 +108,9 @@ def with_leaks(docs: DataFrame, items: DataFrame, name: str, words: int = 5, per
     """``docs`` and a column ``name`` with the items each text contains: ``item_id, shared, size``.
 
     ``size`` counts the item's distinct shingles and ``shared`` those that the
-    document holds.  Items of fewer than ``words`` words prove nothing and are
-    never found; NULL and empty texts contain nothing.  Documents are read once
+    document holds.  An item of fewer than ``words`` words proves nothing
+    within a longer text and is found only where it is the whole text; NULL
+    and empty texts contain nothing.  Documents are read once
     per block of items and never shuffled.
     """
     out = docs.withColumn(name, F.expr("cast(array() as array<struct<item_id: long, shared: long, size: long>>)"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -251,6 +252,26 @@ def test_leaks_are_found_inside_long_documents_only_if_there(spark, docs, nothin
     assert clean.columns == docs.columns and clean.count() == docs.count()
 
 
+def test_leaks_equal_comparing_every_item_with_every_document(spark):
+    rng = random.Random(17)
+    pool = [prose(rng, 1) for _ in range(9)]
+    text = lambda low, high: " ".join(rng.choices(pool, k=rng.randint(low, high)))
+    items = [(i, text(0, 12)) for i in range(60)]
+    rows = [(i, " ".join([text(0, 30), rng.choice(items)[1], text(0, 30)]) if i % 3 else text(0, 4)) for i in range(150)]
+    rows += [(500, items[7][1].upper() + "!"), (501, None), (502, "")]
+
+    def shingles(t):
+        words = re.sub(f"[{re.escape(string.punctuation)}]", " ", (t or "").lower()).split()
+        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+    want = {(d, i) for d, t in rows for i, item in items if shingles(item) and 100 * len(shingles(item) & shingles(t)) >= 80 * len(shingles(item))}
+    found = decontamination.with_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"), "found")
+    assert {(r.doc_id, x.item_id) for r in found.collect() for x in r.found} == want
+    short = {i for i, item in items if 0 < len(item.split()) < 5}
+    assert any(i in short for _, i in want) and any(i not in short for _, i in want)
+
+
 def test_preference_scores_tell_held_out_documents_apart(spark):
     rng = random.Random(9)
     rows = [(i, prose(rng, 60) if i % 4 else " ".join(f"{w.upper()}!!" for w in prose(rng, 60).split()), int(i % 4 > 0)) for i in range(400)]
