@@ -154,19 +154,25 @@ def evaluation_result_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionAll(table(evaluation_progress(spark, tables_dir), "evaluation_progress", legacy.progress_id()))
 
 
-def missing_results(store: DataFrame, members: DataFrame) -> DataFrame:
-    """Members of evaluation groups without a valid result for a sample lot of their round and analyte, with the reason.
+def owed_results(store: DataFrame, members: DataFrame) -> DataFrame:
+    """Every result that a member of an evaluation group owes, with ``report_data`` and, if it isn't valid, the ``reason``.
 
-    A member owes a result to every lot that any laboratory has reported on.
+    A member owes a result to every lot of its round and analyte that any
+    laboratory has reported on.
     """
-    current = current_reports(store, [*CELL, "lab_id", "item_type", "report_data"])
+    current = current_reports(store, [*CELL, "lab_id", "item_type", "report_data", "item_precision"])
     lots = current.select(*CELL).distinct()
     owed = members.select("group_id", "lab_id", "times_id", "item_id").distinct().join(lots, ["times_id", "item_id"])
     reason = F.when(F.col("item_type") != 1, "not_quantitative").when(~F.coalesce(valid_filter(), F.lit(False)), "not_reported")
-    reports = current.select(*CELL, "lab_id", F.struct(reason.alias("reason")).alias("found"))
+    reports = current.select(*CELL, "lab_id", F.struct(reason.alias("reason"), "report_data", "item_precision").alias("found"))
     return owed.join(reports, [*CELL, "lab_id"], "left").select(
-        *CELL, "group_id", "lab_id", F.when(F.col("found").isNull(), "no_report").otherwise(F.col("found.reason")).alias("reason")
-    ).where(F.col("reason").isNotNull())
+        *CELL, "group_id", "lab_id", F.when(F.col("found").isNull(), "no_report").otherwise(F.col("found.reason")).alias("reason"),
+        "found.report_data", "found.item_precision")
+
+
+def missing_results(store: DataFrame, members: DataFrame) -> DataFrame:
+    """Members of evaluation groups without a valid result for a sample lot of their round and analyte, with the reason."""
+    return owed_results(store, members).where(F.col("reason").isNotNull()).select(*CELL, "group_id", "lab_id", "reason")
 
 
 def missing_member_results(spark: SparkSession, tables_dir: str) -> DataFrame:

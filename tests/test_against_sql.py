@@ -11,12 +11,14 @@ import pytest
 from conftest import duck, folder
 from compare import assert_same_rows
 from ringtrial.plans import evaluation as pe
+from ringtrial.plans import follow_up as pu
 from ringtrial.plans import messages as pm
 from ringtrial.plans import offline as po
 from ringtrial.plans import statement_names, statement_sql
 from ringtrial.plans import reports as pr
 from ringtrial.plans import statistics as ps
 from ringtrial.plans import streams as pst
+from ringtrial.plans import verdicts as pv
 
 QUERIES = {
     "current_reports": ps.current_reports_table,
@@ -76,6 +78,10 @@ QUERIES = {
     "results_with_groups": pe.results_with_groups,
     "target_bounds": pe.target_bounds,
     "target_grid": pe.target_grid,
+    "final_verdicts": pv.final_verdicts,
+    "lab_performance_history": pu.lab_performance_history,
+    "misplaced_decimals": pu.misplaced_decimals,
+    "legacy_overwritten_reports": pu.legacy_overwritten_reports,
 }
 
 

@@ -18,7 +18,7 @@ def test_each_missing_result_has_its_first_reason(spark):
         (1, 10, 1, 5.0, "1"), (1, 11, 2, 1.0, "1"), (1, 12, 1, 999.0, "1"), (1, 13, 1, float("nan"), "1"), (1, 14, 1, 5.0, "1"), (1, 14, 1, None, "2"),
         (2, 77, 1, 4.0, "1")]]
     store = spark.createDataFrame([(1, 1, 1, 1, 1, lot, lab, kind, x, pos) for lot, lab, kind, x, pos in reports],
-                                  f"{IDS}, item_type int, report_data double, pos string")
+                                  f"{IDS}, item_type int, report_data double, pos string").withColumn("item_precision", F.lit(1))
     labs = [10, 11, 12, 13, 14, 15, 15]
     members = spark.createDataFrame([(8, "g", lab, 1, 1) for lab in labs] + [(9, "h", 10, 1, 1), (9, "h", 10, 2, 1)],
                                     "group_id long, group_name string, lab_id long, times_id long, item_id int")
@@ -51,7 +51,7 @@ def test_nothing_is_missing_or_stale_after_an_ingest(spark):
     for name in ("sf0.001", "odd"):
         d = folder(name)
         merged = pst.merged_store(spark, d).select(*REPORT_KEY, "report_data", "pos")
-        left = pst.reconciliation(merged, pst._accepted_rows(spark, d)).groupBy("status").count().collect()
+        left = pst.reconciliation(merged, pst.accepted_rows(spark, d)).groupBy("status").count().collect()
         assert left and not {r.status for r in left} & {"missing", "stale"}
 
 
