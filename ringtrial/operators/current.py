@@ -75,7 +75,7 @@ def valid_results(current: DataFrame, columns: Sequence[str] = tuple(VALID_COLUM
 _PINNED: list[DataFrame] = []
 
 
-def _measured(df: DataFrame) -> DataFrame:
+def pinned(df: DataFrame) -> DataFrame:
     """``df`` computed and cached, so that Spark plans its joins by the bytes it really has.
 
     Up to ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and the
@@ -100,12 +100,12 @@ def restrict_to(df: DataFrame, scopes: DataFrame, keys: Sequence[str]) -> DataFr
     estimate in advance, so the distinct key list is computed first.
     """
     keys = list(keys)
-    return df.join(_measured(scopes.select(*keys).distinct()), keys, "left_semi")
+    return df.join(pinned(scopes.select(*keys).distinct()), keys, "left_semi")
 
 
 def lookup_join(df: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a lookup table, whose size is measured before Spark chooses how to join."""
-    return df.join(_measured(small), list(on), how)
+    return df.join(pinned(small), list(on), how)
 
 
 def preview(df: DataFrame, n: int, order_by: Sequence[str | Column] | None = None) -> DataFrame:
