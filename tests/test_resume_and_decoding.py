@@ -53,6 +53,20 @@ def test_only_touched_partitions_are_read(spark, scratch_dir):
                                                                       "plan_id=2/times_id=6", f"plan_id={snapshots.NULL_PARTITION}/times_id=5"}
 
 
+def test_a_partition_is_one_file(spark, scratch_dir):
+    rows = spark.range(0, 600, 1, 6).select("id", (F.col("id") % 5).alias("part"))
+    snapshots.replace_partitions(spark, f"{scratch_dir}/table", rows, ["part"])
+    found = snapshots.read(spark, f"{scratch_dir}/table")
+    assert len(found.inputFiles()) == 5 and found.count() == 600
+
+
+def test_whole_numbers_of_a_report_are_read_by_one_expression(spark):
+    messages = spark.createDataFrame([("p", {"lab_id": " 12", "item_id": "3000000000", "times_id": "3000000000"})], "pos string, image map<string,string>")
+    rows = msg.report_rows(messages)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 4
+    assert tuple(rows.select("lab_id", "item_id", "times_id", "plan_id").first()) == (12, None, 3_000_000_000, None)
+
+
 def test_records_are_kept_once_by_position(spark, scratch_dir):
     path = f"{scratch_dir}/records"
     records = lambda *rows: spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, value string")
