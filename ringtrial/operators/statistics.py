@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import cv, fill_undefined, within_sd
 from ..schemas import (CELL, PEER_DIMENSIONS, ROBUST_GROUP_ID, ROBUST_GROUP_TYPE,
                        SUMMARY_COLUMNS, TRIM_LEVELS)
-from .distribution import describe, trim, value_counts
+from .distribution import describe, describe_trimmed, value_counts
 
 
 def summary_columns(d: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,10 +74,7 @@ def peer_statistics(valid: DataFrame, x: str = "report_data") -> DataFrame:
 def trimmed_statistics(tagged: DataFrame, keys: Sequence[str], x: str = "report_data",
                        levels: Sequence[int] = TRIM_LEVELS) -> DataFrame:
     """Summary per group and trim level; each group trims against its own mean and SD."""
-    hist = value_counts(tagged, keys, x)
-    kept = trim(hist, keys, levels)
-    out_keys = [*keys, "discard_nsd"]
-    return summary_columns(describe(kept, out_keys), out_keys)
+    return summary_columns(describe_trimmed(value_counts(tagged, keys, x), keys, levels), [*keys, "discard_nsd"])
 
 
 def peer_trimmed_statistics(valid: DataFrame, x: str = "report_data",
@@ -142,9 +139,7 @@ def statistics_table(valid: DataFrame, x: str = "report_data",
     """
     keys = [*CELL, "group_type", "group_id"]
     tagged = tag_groups(valid.select(*CELL, x, *[c for _, c in PEER_DIMENSIONS]), peer_dimensions())
-    hist = value_counts(tagged, keys, x)
-    out_keys = [*keys, "discard_nsd"]
-    peer = summary_columns(describe(trim(hist, keys, levels), out_keys), out_keys)
+    peer = trimmed_statistics(tagged, keys, x, levels)
     overall = value_counts(tagged.where(F.col("group_type") == 0), CELL, x)
     robust = robust_columns(describe(overall, CELL, plain=False, quartiles=True, robust=True))
     return peer.unionByName(robust).select(*STATISTICS_TABLE_KEY, *SUMMARY_COLUMNS)

@@ -8,9 +8,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from compare import assert_same_rows
 from ringtrial.operators import evaluation as ev
 from ringtrial.operators.current import release_pinned, restrict_to
-from ringtrial.operators.distribution import X, medians, value_counts, value_range
+from ringtrial.operators.distribution import X, describe, describe_trimmed, medians, trim, value_counts, value_range
 from ringtrial.operators.reports import aggregate
 
 
@@ -47,6 +48,16 @@ def test_a_large_group_is_ranked_in_small_ranges(spark):
     assert [r.r for r in ordered] == sorted(r.r for r in ordered)
 
 
+def test_trimmed_figures_come_from_one_sorted_pass_over_several_tasks(spark):
+    rows = spark.createDataFrame([(k, x) for k, xs in groups().items() for x in xs if k != "apart"], "k string, x double")
+    hist = value_counts(rows, ["k"], "x")
+    got = describe_trimmed(hist, ["k"], (0, 2, 3))
+    want = describe(trim(hist, ["k"], (0, 2, 3)), ["k", "discard_nsd"])
+    assert_same_rows(got.toPandas(), want.toPandas(), want.columns)
+    # Small as they are, the groups are not joined into one task.
+    assert got.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_one_wide_grid_goes_to_several_tasks(spark):
     steps = 25 * ev.BLOCK_TARGETS + 3
     spec = spark.createDataFrame([(1, steps, Decimal(5), Decimal(10)), (2, 0, Decimal(5), Decimal(10))],
