@@ -58,6 +58,17 @@ def test_trimmed_figures_come_from_one_sorted_pass_over_several_tasks(spark):
     assert got.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_limits_of_a_wide_grid_are_counted_in_ranges(spark):
+    xs, edges = [1.5, 2.0, 2.0, 7.25, 99.0], range(0, 100)
+    hist = spark.createDataFrame([(1, x, xs.count(x)) for x in sorted(set(xs))], "k int, _x double, _c long")
+    targets = spark.createDataFrame([(1, Decimal(t), Decimal(t - 1), Decimal(t + 1)) for t in edges],
+                                    "k int, target decimal(20,6), _lo decimal(38,12), _hi decimal(38,12)")
+    counts = ev.count_within(hist, targets, ["k"])
+    assert {int(r.target): r.passed for r in counts.collect()} == {t: sum(t - 1 <= x <= t + 1 for x in xs) for t in edges}
+    windows = [line for line in counts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window" in line and "_side" in line]
+    assert windows and all("_range" in line for line in windows)
+
+
 def test_one_wide_grid_goes_to_several_tasks(spark):
     steps = 25 * ev.BLOCK_TARGETS + 3
     spec = spark.createDataFrame([(1, steps, Decimal(5), Decimal(10)), (2, 0, Decimal(5), Decimal(10))],
