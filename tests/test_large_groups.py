@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from ringtrial.operators import evaluation as ev
 from ringtrial.operators.current import release_pinned, restrict_to
-from ringtrial.operators.distribution import X, describe, describe_trimmed, medians, trim, value_counts, value_range
+from ringtrial import session
+from ringtrial.operators.distribution import X, describe, describe_trimmed, medians, spread, trim, value_counts, value_range
 from ringtrial.operators.reports import aggregate
 
 
@@ -98,3 +99,11 @@ def test_spark_broadcasts_a_key_list_by_its_size(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         release_pinned()
+
+
+def test_sorts_are_shared_by_more_tasks_as_tables_grow(spark, scratch_dir, monkeypatch):
+    spark.range(10_000).selectExpr("id % 100 AS g", "rand(1) AS x").write.parquet(f"{scratch_dir}/t")
+    hist = value_counts(spark.read.parquet(f"{scratch_dir}/t"), ["g"], "x")
+    assert spread(hist, ["g"]).rdd.getNumPartitions() == 8
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 4000)
+    assert spread(hist, ["g"]).rdd.getNumPartitions() >= 20
