@@ -107,3 +107,12 @@ def test_sorts_are_shared_by_more_tasks_as_tables_grow(spark, scratch_dir, monke
     assert spread(hist, ["g"]).rdd.getNumPartitions() == 8
     monkeypatch.setattr(session, "BYTES_PER_TASK", 4000)
     assert spread(hist, ["g"]).rdd.getNumPartitions() >= 20
+
+
+def test_generated_targets_are_never_broadcast(spark, scratch_dir):
+    spark.range(1).selectExpr("1 AS g", "0D AS _x", "1L AS _c", "9000000L AS n").write.parquet(f"{scratch_dir}/t")
+    group = spark.read.parquet(f"{scratch_dir}/t")
+    targets = group.selectExpr("g", "explode(sequence(1L, n)) AS t").selectExpr(
+        "g", "CAST(t AS decimal(20,6)) AS target", "CAST(t AS decimal(38,12)) AS _lo", "CAST(t AS decimal(38,12)) AS _hi")
+    plan = ev.count_within(group.select("g", "_x", "_c"), targets, ["g"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
