@@ -85,7 +85,8 @@ def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_w
         return pa.array((_stripped(t.as_py(), r.as_py(), s.as_py(), run_lines)
                          for t, r, s in zip(texts, run_windows, single_windows, strict=True)), kind)
 
-    done = joined.select("_rest", strip("text", "_runs", "_single").alias("_new"))
+    # Taken as nondeterministic, a text is stripped once; else a filter on the counts would strip it again in a second worker.
+    done = joined.select("_rest", strip.asNondeterministic()("text", "_runs", "_single").alias("_new"))
     columns = [F.col("_new.text") if c == "text" else F.length("_new.text").cast("long").alias(c) if c == "n_chars"
                else F.col(f"_rest.`{c}`") for c in docs.columns]
     return done.select(*columns, "_new.n_lines", "_new.n_removed")

@@ -19,3 +19,9 @@ def test_of_near_copies_one_whole_text_stays(spark):
     left = {r.doc_id: r.text for r in docs.collect()}
     assert left.keys() == {0, 10, 11, 12, 13} and left[0] == copies[0][1]
     assert left[10] == "\n".join(others[0][1].split("\n")[1:])
+
+
+def test_lines_are_stripped_once_whatever_is_asked_of_their_counts(spark):
+    docs = spark.createDataFrame([(1, "a b c d e\nf"), (2, "a b c d e\ng")], "doc_id long, text string")
+    plan = corpus_pipeline.drop_lines(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
