@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from ringtrial.operators import evaluation as ev
-from ringtrial.operators.current import release_pinned, restrict_to
+from ringtrial.operators.current import latest_per_key, release_pinned, restrict_to
 from ringtrial import session
 from ringtrial.operators.distribution import X, describe, describe_trimmed, medians, spread, trim, value_counts, value_range
 from ringtrial.operators.reports import aggregate
@@ -109,6 +109,14 @@ def test_sorts_are_shared_by_more_tasks_as_tables_grow(spark, scratch_dir, monke
     assert spread(hist, ["g"]).rdd.getNumPartitions() >= 20
 
 
+def test_the_latest_write_per_key_is_chosen_in_more_tasks_as_tables_grow(spark, scratch_dir, monkeypatch):
+    spark.range(10_000).selectExpr("id % 5000 AS k", "lpad(id, 9, '0') AS pos", "id AS v").write.parquet(f"{scratch_dir}/t")
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 4000)
+    latest = latest_per_key(spark.read.parquet(f"{scratch_dir}/t"), ["k"])
+    assert latest.select("k", F.spark_partition_id().alias("task")).select("task").distinct().count() >= 20
+    assert latest.where("v = k + 5000").count() == latest.count() == 5000
+
+
 def test_generated_targets_are_never_broadcast(spark, scratch_dir):
     spark.range(1).selectExpr("1 AS g", "0D AS _x", "1L AS _c", "9000000L AS n").write.parquet(f"{scratch_dir}/t")
     group = spark.read.parquet(f"{scratch_dir}/t")
