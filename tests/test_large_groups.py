@@ -86,6 +86,13 @@ def test_one_wide_grid_goes_to_several_tasks(spark):
     assert len(tasks) > 4 and max(r["count"] for r in tasks) < steps / 2
 
 
+def test_small_rows_with_many_targets_are_not_joined_into_one_task(spark):
+    spec = spark.createDataFrame([(lab, 3000, Decimal(5), Decimal(10)) for lab in range(20)],
+                                 "lab_id long, _steps long, _base decimal(20,2), _scale decimal(20,0)")
+    tasks = ev.with_targets(spec, spread_by=["lab_id"]).select(F.spark_partition_id().alias("task"), "target").groupBy("task").count().collect()
+    assert len(tasks) > 4 and sum(r["count"] for r in tasks) == 20 * 3001
+
+
 def test_spark_broadcasts_a_key_list_by_its_size(spark):
     rows = spark.range(1000).withColumnRenamed("id", "k")
     keys = spark.createDataFrame([(3,), (3,), (5,), (None,)], "k long")
